@@ -36,8 +36,9 @@ def keyed_changes(
     reference: str = "latest",
     date_col: str = "batch_date",
 ) -> DataFrame:
-    """Clean rows with ``__ref`` (the target row before their date, NULL if none)
-    and ``outcome`` ('new', 'changed' or 'equal')."""
+    """Clean rows with ``__ref`` (the target row before their date, NULL if none),
+    ``__first_date`` (the key's first clean date) and ``outcome`` ('new',
+    'changed' or 'equal')."""
     payload = [c for c in business if c not in keys]
     clean = clean_all_batches(batches, keys, business, date_col)
     w = Window.partitionBy(*[col(k) for k in keys]).orderBy(col(date_col))
@@ -48,7 +49,11 @@ def keyed_changes(
         ref = F.when(F.row_number().over(w) > 1, F.first(row).over(w))
     else:
         raise ValueError(f"reference must be 'latest' or 'first', not {reference!r}")
-    framed = clean.withColumn("__row", row).withColumn("__ref", ref)
+    framed = (
+        clean.withColumn("__row", row)
+        .withColumn("__ref", ref)
+        .withColumn("__first_date", F.first(col(date_col)).over(w))
+    )
     diff = differs_exact(_payload_of("__ref", payload), _payload_of("__row", payload))
     outcome = (
         F.when(F.col("__ref").isNull(), F.lit("new")).when(diff, F.lit("changed")).otherwise(F.lit("equal"))
