@@ -53,6 +53,9 @@ def load_clean_batch(
     target = store.read(name) if store.exists(name) else None
     obs = Observation(f"load_{spec.bronze_table}_{clock.run_id}_{unique_suffix()}")
     if spec.strategy == "insert_only":
+        if target is not None and any(c not in target.columns for c in clean.columns):
+            store.add_columns(name, clean.schema)
+            target = store.read(name)
         rows = insert_only(target, clean, spec.keys, clock)
         rows = rows.observe(obs, F.count(F.lit(1)).alias("inserted"))
         before = 0 if target is None else target.count()

@@ -96,6 +96,11 @@ class TableStore:
             n += 1
         return f"{base}/v{n:06d}"
 
+    def add_columns(self, name: str, schema: T.StructType) -> None:
+        """Widen ``name`` in place with the columns of ``schema`` it lacks."""
+        self._sync_schema(name, schema)
+        self.spark.catalog.refreshTable(name)
+
     def _sync_schema(self, name: str, schema: T.StructType) -> None:
         """Add columns the new data has and the catalog table lacks."""
         have = {f.name: f.dataType for f in self.spark.table(name).schema.fields}
