@@ -86,7 +86,7 @@ def scd2(
         seen = target.select(*[col(c) for c in business])
         src = src.join(seen, on=[src[c] == seen[c] for c in business], how="left_anti")
     current = target.where(F.col("IsCurrent") == 1)
-    closed = target.where(F.coalesce(F.col("IsCurrent") != 1, F.lit(True)))
+    closed = target.where((F.col("IsCurrent") != 1) | F.col("IsCurrent").isNull())
     cls = classify(current, src, keys, [c for c in business if c not in keys], null_safe=null_safe)
     out_cols = tuple(target.columns)
 

@@ -22,7 +22,7 @@ import datetime as dt
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from lakeload.functions.audit import RunClock
@@ -31,6 +31,7 @@ from lakeload.operators.cleaning import clean_batch, split_batch
 from lakeload.operators.gates import key_report, replay_report
 from lakeload.plans.fold import LoadCounts, load_clean_batch
 from lakeload.plans.spec import LoadSpec
+from lakeload.session import unique_suffix
 from lakeload.sinks.archive import archive, archive_folder
 from lakeload.sinks.tables import TableStore
 
@@ -88,15 +89,24 @@ def guard(store: TableStore, feed: FeedInput, batch: DataFrame) -> tuple[int, in
 
 
 def archive_bronze(store: TableStore, feed: FeedInput, root: str, day: dt.date) -> tuple[str, int]:
-    """Append the rows bronze holds to the archive folder of ``day``."""
+    """Append the rows bronze holds to the archive folder of ``day``; the row count
+    is observed during the write."""
     name = store.bronze_table(feed.spec.bronze_table)
     path = archive_folder(feed.spec.bronze_table, day)
     if not store.exists(name):
         return path, 0
-    held = store.read(name)
-    n = held.count()
-    archive(held, root, feed.spec.bronze_table, day)
-    return path, n
+    obs = Observation(f"archive_{unique_suffix()}")
+    archive(store.read(name).observe(obs, F.count(F.lit(1)).alias("n")), root, feed.spec.bronze_table, day)
+    return path, int(obs.get["n"])
+
+
+def gate_reports(feeds: Sequence[FeedInput]) -> dict[tuple[str, dt.date], dict]:
+    """Key gate reports of every batch of every feed: one pass per feed."""
+    out = {}
+    for f in feeds:
+        for r in key_report(f.batches, f.spec.keys, by=["batch_date"]).collect():
+            out[(f.spec.bronze_table, r["batch_date"])] = r.asDict()
+    return out
 
 
 def run_daily(
@@ -116,9 +126,10 @@ def run_daily(
         for f in feeds:
             found.update(r[0] for r in f.batches.select("batch_date").distinct().collect())
         days = sorted(found)
+    gates = gate_reports(feeds)
     reports: list[DayReport] = []
     for day in days:
-        reports.extend(run_day(spark, store, feeds, archive_root, day, mode=mode))
+        reports.extend(run_day(spark, store, feeds, archive_root, day, mode=mode, gates=gates))
     return reports
 
 
@@ -130,6 +141,7 @@ def run_day(
     day: dt.date,
     *,
     mode: str = "gate",
+    gates: dict[tuple[str, dt.date], dict] | None = None,
 ) -> list[DayReport]:
     """One day of the daily load for every feed; see the module docstring."""
     batches = {f.spec.bronze_table: f.batch(day) for f in feeds}
@@ -139,12 +151,16 @@ def run_day(
     }
     rejected = False
     for f in feeds:
-        gate = key_report(batches[f.spec.bronze_table], f.spec.keys).collect()[0].asDict()
+        gate = (gates or {}).get((f.spec.bronze_table, day))
+        if gate is None:
+            gate = key_report(batches[f.spec.bronze_table], f.spec.keys).collect()[0].asDict()
         rep = reports[f.spec.bronze_table]
         rep.gate, rep.rows_in = gate, int(gate["rows"])
         if mode == "gate" and not gate["passed"]:
             rejected = True
     for f in feeds:
+        if rejected:
+            break
         checked = guard(store, f, batches[f.spec.bronze_table])
         if checked is not None:
             rep = reports[f.spec.bronze_table]
@@ -164,12 +180,12 @@ def run_day(
         raw = batches[f.spec.bronze_table]
         if mode == "quarantine":
             split = split_batch(raw, f.spec.keys, f.business)
+            split.distinct.persist()
             stats = split.distinct.agg(F.sum("__copies").alias("n"), F.count(F.lit(1)).alias("d")).collect()[0]
-            q = split.quarantine.withColumn("batch_date", F.lit(day))
-            quarantined = q.count()
-            if quarantined:
-                store.append(store.silver_table(f"{f.spec.bronze_table}_quarantine"), q)
-            rep.rows_quarantined = quarantined
+            obs = Observation(f"quarantine_{unique_suffix()}")
+            q = split.quarantine.withColumn("batch_date", F.lit(day)).observe(obs, F.count(F.lit(1)).alias("n"))
+            store.append(store.silver_table(f"{f.spec.bronze_table}_quarantine"), q)
+            rep.rows_quarantined = int(obs.get["n"])
             rep.repeats_dropped = int(stats["n"] or 0) - int(stats["d"] or 0)
             clean = split.clean
             landed = clean
@@ -182,6 +198,8 @@ def run_day(
         rep.rows_inserted, rep.rows_updated, rep.silver_rows = (
             counts.rows_inserted, counts.rows_updated, counts.silver_rows,
         )
+        if mode == "quarantine":
+            split.distinct.unpersist()
     return [reports[f.spec.bronze_table] for f in feeds]
 
 
