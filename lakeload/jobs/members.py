@@ -131,10 +131,13 @@ def shipment_member_point_in_time(spark: SparkSession, folder: str) -> DataFrame
 
 
 def member_batch_quarantine(spark: SparkSession, folder: str) -> DataFrame:
-    """Member batch rows that cannot load (NULL key, conflicting repeats), with reason."""
+    """Member batch rows that cannot load (NULL key, conflicting repeats), with reason.
+
+    Rows are told apart on all columns, the source file included, so the same
+    member row sent in two files of one batch is reported as a conflict.
+    """
     batches = MEMBER.batches(spark, folder)
-    business = MEMBER.business(batches)
-    split = split_batch(batches, ["batch_date", *MEMBER.keys], ["batch_date", *business], carry=["source_file"])
+    split = split_batch(batches, ["batch_date", *MEMBER.keys], batches.columns)
     return split.quarantine.select(*[col(c) for c in batches.columns], "reason")
 
 

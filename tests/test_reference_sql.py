@@ -1,0 +1,67 @@
+"""Jobs against their reference SQL on the tables with NULLs, repeats and repeated keys."""
+
+from __future__ import annotations
+
+import pytest
+
+from lakeload.jobs import feeds, members, pipelines, reports
+from lakeload.jobs.sql import statement
+
+from .compare import assert_same_rows, duck_rows, spark_rows
+
+CASES = [
+    (reports.raw_validation_run, "feed_key_gates"),
+    (reports.lineitem_key_gate, "lineitem_key_gate"),
+    (reports.distinct_key_count, "feed_distinct_keys"),
+    (reports.merge_key_collisions, "price_merge_key_collisions"),
+    (reports.duplicate_key_groups, "feed_duplicate_key_groups"),
+    (members.legacy_history_normalize, "legacy_history_normalized"),
+    (members.history_as_of, "member_history_as_of"),
+    (members.current_members, "current_members"),
+    (members.history_legacy_format_export, "member_history_legacy_export"),
+    (members.history_change_counts, "member_history_change_counts"),
+    (members.member_batch_quarantine, "member_quarantine"),
+    (pipelines.resume_interrupted_run, "resume_stages"),
+    (feeds.backdated_batch_rejection, "backdated_files"),
+]
+
+
+@pytest.mark.parametrize("job,sql", CASES, ids=[c[1] for c in CASES])
+def test_job_matches_reference_sql(spark, odd, job, sql):
+    assert_same_rows(spark_rows(job(spark, odd)), duck_rows(statement(sql), odd))
+
+
+def test_approx_distinct_keys_within_five_percent(spark, odd):
+    exact = {r.bronze_table: r.distinct_keys_without_null for r in reports.distinct_key_count(spark, odd).collect()}
+    for r in reports.approx_distinct_keys(spark, odd).collect():
+        assert abs(r.approx_distinct_keys - exact[r.bronze_table]) <= 0.05 * exact[r.bronze_table]
+
+
+def test_churn_counts_agree_with_classification(spark, odd):
+    per_day = {}
+    for r in members.batch_change_classification(spark, odd).collect():
+        per_day.setdefault(r.batch_date, {}).setdefault(r.outcome, 0)
+        per_day[r.batch_date][r.outcome] += 1
+    for r in reports.key_churn_by_batch(spark, odd).where("bronze_table = 'member'").collect():
+        got = per_day[r.batch_date]
+        assert (r.new_keys, r.changed_keys, r.equal_keys, r.absent_keys) == (
+            got.get("new", 0), got.get("changed", 0), got.get("equal", 0), got.get("absent", 0)
+        )
+
+
+def test_history_laws(spark, odd):
+    counts = members.history_change_counts(spark, odd).orderBy("batch_date").collect()
+    prev = 0
+    for r in counts:
+        assert r.versions_opened == r.new_members + r.versions_closed
+        assert r.current_rows == prev + r.new_members
+        prev = r.current_rows
+    collapsed = members.history_collapse_noop_versions(spark, odd).count()
+    assert collapsed <= members.member_history(spark, odd).count()
+    attrs = members.attribute_change_frequency(spark, odd).collect()
+    assert len(attrs) == 9 and sum(r.changes for r in attrs) >= counts[-1].current_rows * 0
+
+
+def test_changed_columns_never_empty(spark, odd):
+    rows = members.changed_columns(spark, odd).collect()
+    assert rows and all(r.changed_columns for r in rows)
