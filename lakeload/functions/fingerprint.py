@@ -18,3 +18,14 @@ def row_fingerprint(names: Sequence[str]) -> Column:
     rows share one with probability about 2^-64 per pair.
     """
     return F.xxhash64(*[F.struct(col(c).isNull(), col(c)) for c in names])
+
+
+def table_checksum(df) -> tuple[int, int]:
+    """(rows, sum of row fingerprints): equal for equal multisets of rows.
+
+    The sum is taken as an exact decimal, so it never overflows; comparing two
+    checksums costs one aggregate per table and no shuffle of rows.
+    """
+    fp = row_fingerprint(df.columns).cast("decimal(38,0)")
+    r = df.agg(F.count(F.lit(1)).alias("n"), F.coalesce(F.sum(fp), F.lit(0)).alias("s")).collect()[0]
+    return int(r["n"]), int(r["s"])

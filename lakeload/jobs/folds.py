@@ -84,7 +84,7 @@ def scd2_fold_batches(spark: SparkSession, folder: str) -> DataFrame:
     return _folded(spark, folder, MEMBER)
 
 
-def scd2_reference_compat(spark: SparkSession, folder: str) -> DataFrame:
+def scd2_legacy_rules(spark: SparkSession, folder: str) -> DataFrame:
     """Member history under the legacy comparison: NULL never equal, any past
     version matching a batch row makes it ignored."""
     return _folded(spark, folder, MEMBER, null_safe=False, match_history=True)
@@ -100,7 +100,7 @@ def upsert_fold_batches(spark: SparkSession, folder: str) -> DataFrame:
     return _folded(spark, folder, PRICE)
 
 
-def upsert_reference_compat(spark: SparkSession, folder: str) -> DataFrame:
+def upsert_legacy_rules(spark: SparkSession, folder: str) -> DataFrame:
     """Store price table under the legacy change test (NULL changes unseen)."""
     return _folded(spark, folder, PRICE, null_safe=False)
 

@@ -13,7 +13,7 @@ from lakeload.operators.churn import churn_counts, keyed_changes
 from lakeload.operators.gates import key_report
 from lakeload.plans.fold import batch_dates
 
-REFERENCE = {"scd2": "latest", "upsert": "latest", "insert_only": "first"}
+COMPARE_WITH = {"scd2": "latest", "upsert": "latest", "insert_only": "first"}
 
 
 def _stack(frames: list[DataFrame]) -> DataFrame:
@@ -106,7 +106,7 @@ def key_churn_by_batch(spark: SparkSession, folder: str) -> DataFrame:
     frames = []
     for feed in FEEDS:
         b = feed.batches(spark, folder)
-        counts = churn_counts(b, feed.keys, feed.business(b), batch_dates(b), reference=REFERENCE[feed.strategy])
+        counts = churn_counts(b, feed.keys, feed.business(b), batch_dates(b), compare_with=COMPARE_WITH[feed.strategy])
         frames.append(counts.select(F.lit(feed.name).alias("bronze_table"), "*"))
     return _stack(frames)
 
@@ -114,7 +114,7 @@ def key_churn_by_batch(spark: SparkSession, folder: str) -> DataFrame:
 def resent_shipments(spark: SparkSession, folder: str) -> DataFrame:
     """Shipments sent again after loading, and whether the resend differs."""
     b = SHIPMENT.batches(spark, folder)
-    ch = keyed_changes(b, SHIPMENT.keys, SHIPMENT.business(b), reference="first")
+    ch = keyed_changes(b, SHIPMENT.keys, SHIPMENT.business(b), compare_with="first")
     return ch.where(F.col("__ref").isNotNull()).select(
         "batch_date",
         "shipment_id",

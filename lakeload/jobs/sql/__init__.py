@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what some jobs return.
+"""DuckDB statements of what some jobs return, used to test them.
 
 Each file is named for what it computes and reads the source tables as views
 named after them. The tests run these statements and compare with the jobs.

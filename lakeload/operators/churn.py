@@ -33,7 +33,7 @@ def keyed_changes(
     keys: Sequence[str],
     business: Sequence[str],
     *,
-    reference: str = "latest",
+    compare_with: str = "latest",
     date_col: str = "batch_date",
 ) -> DataFrame:
     """Clean rows with ``__ref`` (the target row before their date, NULL if none),
@@ -43,12 +43,12 @@ def keyed_changes(
     clean = clean_all_batches(batches, keys, business, date_col)
     w = Window.partitionBy(*[col(k) for k in keys]).orderBy(col(date_col))
     row = F.struct(*[col(c) for c in payload]) if payload else F.struct(F.lit(True).alias("__k"))
-    if reference == "latest":
+    if compare_with == "latest":
         ref = F.lag(row).over(w)
-    elif reference == "first":
+    elif compare_with == "first":
         ref = F.when(F.row_number().over(w) > 1, F.first(row).over(w))
     else:
-        raise ValueError(f"reference must be 'latest' or 'first', not {reference!r}")
+        raise ValueError(f"compare_with must be 'latest' or 'first', not {compare_with!r}")
     framed = (
         clean.withColumn("__row", row)
         .withColumn("__ref", ref)
@@ -92,11 +92,11 @@ def classify_batches(
     business: Sequence[str],
     dates: Sequence[dt.date],
     *,
-    reference: str = "latest",
+    compare_with: str = "latest",
     date_col: str = "batch_date",
 ) -> DataFrame:
     """One row per (date, key) in the clean batch or held before it, with outcome."""
-    changes = keyed_changes(batches, keys, business, reference=reference, date_col=date_col)
+    changes = keyed_changes(batches, keys, business, compare_with=compare_with, date_col=date_col)
     present = changes.select(col(date_col), *[col(k) for k in keys], "outcome")
     absent = absent_keys(changes, keys, dates, date_col).withColumn("outcome", F.lit("absent"))
     return present.unionByName(absent)
@@ -108,7 +108,7 @@ def churn_counts(
     business: Sequence[str],
     dates: Sequence[dt.date],
     *,
-    reference: str = "latest",
+    compare_with: str = "latest",
     date_col: str = "batch_date",
 ) -> DataFrame:
     """Per date: new, changed, equal and absent key counts.
@@ -116,7 +116,7 @@ def churn_counts(
     Absent keys are counted without listing them: keys first seen before d, minus
     those present (changed or equal) in d.
     """
-    changes = keyed_changes(batches, keys, business, reference=reference, date_col=date_col)
+    changes = keyed_changes(batches, keys, business, compare_with=compare_with, date_col=date_col)
     per_day = changes.groupBy(col(date_col)).agg(
         F.count(F.when(F.col("outcome") == "new", 1)).alias("new_keys"),
         F.count(F.when(F.col("outcome") == "changed", 1)).alias("changed_keys"),

@@ -1,4 +1,4 @@
-"""The batch folds against reference SQL and against their one-pass rebuilds."""
+"""The batch folds against DuckDB statements and against their one-pass rebuilds."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Jobs against their reference SQL on the tables with NULLs, repeats and repeated keys."""
+"""Jobs against their DuckDB statements on the tables with NULLs, repeats and repeated keys."""
 
 from __future__ import annotations
 
@@ -27,7 +27,7 @@ CASES = [
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[1] for c in CASES])
-def test_job_matches_reference_sql(spark, odd, job, sql):
+def test_job_matches_sql_statement(spark, odd, job, sql):
     assert_same_rows(spark_rows(job(spark, odd)), duck_rows(statement(sql), odd))
 
 
