@@ -20,6 +20,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -117,8 +118,12 @@ def run_daily(
     *,
     mode: str = "gate",
     days: Sequence[dt.date] | None = None,
+    parallel: int = 4,
 ) -> list[DayReport]:
-    """Run the daily load over ``days`` (default: every batch date of any feed)."""
+    """Run the daily load over ``days`` (default: every batch date of any feed).
+
+    Up to ``parallel`` feeds land at once within a day; days run in order.
+    """
     if mode not in ("gate", "quarantine", "clean"):
         raise ValueError(f"unknown mode {mode!r}")
     if days is None:
@@ -129,7 +134,7 @@ def run_daily(
     gates = gate_reports(feeds)
     reports: list[DayReport] = []
     for day in days:
-        reports.extend(run_day(spark, store, feeds, archive_root, day, mode=mode, gates=gates))
+        reports.extend(run_day(spark, store, feeds, archive_root, day, mode=mode, gates=gates, parallel=parallel))
     return reports
 
 
@@ -142,6 +147,7 @@ def run_day(
     *,
     mode: str = "gate",
     gates: dict[tuple[str, dt.date], dict] | None = None,
+    parallel: int = 4,
 ) -> list[DayReport]:
     """One day of the daily load for every feed; see the module docstring."""
     batches = {f.spec.bronze_table: f.batch(day) for f in feeds}
@@ -172,12 +178,14 @@ def run_day(
         for rep in reports.values():
             rep.status = "rejected"
         return [_finish(store, f, reports[f.spec.bronze_table]) for f in feeds]
-    for f in feeds:
+
+    def land(f: FeedInput) -> None:
         rep = reports[f.spec.bronze_table]
         if rep.status == "rejected":
             _finish(store, f, rep)
-            continue
+            return
         raw = batches[f.spec.bronze_table]
+        split = None
         if mode == "quarantine":
             split = split_batch(raw, f.spec.keys, f.business)
             split.distinct.persist()
@@ -187,8 +195,7 @@ def run_day(
             store.append(store.silver_table(f"{f.spec.bronze_table}_quarantine"), q)
             rep.rows_quarantined = int(obs.get["n"])
             rep.repeats_dropped = int(stats["n"] or 0) - int(stats["d"] or 0)
-            clean = split.clean
-            landed = clean
+            clean = landed = split.clean
         else:
             clean = clean_batch(raw, f.spec.keys, f.business)
             landed = raw
@@ -198,8 +205,13 @@ def run_day(
         rep.rows_inserted, rep.rows_updated, rep.silver_rows = (
             counts.rows_inserted, counts.rows_updated, counts.silver_rows,
         )
-        if mode == "quarantine":
+        if split is not None:
             split.distinct.unpersist()
+
+    # Feeds touch disjoint tables, so their landing runs as concurrent Spark jobs.
+    with ThreadPoolExecutor(max_workers=max(1, min(parallel, len(feeds)))) as pool:
+        for done in [pool.submit(land, f) for f in feeds]:
+            done.result()
     return [reports[f.spec.bronze_table] for f in feeds]
 
 
