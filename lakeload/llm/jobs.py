@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeload.llm import hosts, language, packing, secrets, toxicity
+from lakeload.llm import decontaminate, hosts, language, neardup, packing, secrets, toxicity
 
 URL_RULES = (
     hosts.Rule("allow", "org"),
@@ -79,3 +79,23 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     labels = table(spark, folder, "labels").select("doc_id", "toxic")
     model = toxicity.fit_toxicity(docs.where("not held_out").join(labels, "doc_id"))
     return toxicity.score_toxicity(docs, model, ["doc_id", "held_out"])
+
+
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share 85 of 100 three-word shingles, and which document of each is kept."""
+    found = neardup.near_duplicates(table(spark, folder, "documents"), width=3, percent=85)
+    return found.drop("text_key")
+
+
+def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
+    """Words of every document that stand in windows of ten words of a benchmark item."""
+    found = decontaminate.contamination(table(spark, folder, "documents"), table(spark, folder, "benchmark"), window=10)
+    ids = F.array_join(F.array_sort(F.transform("items", lambda i: i.cast("string"))), ",")
+    return found.select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(ids, 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+    )

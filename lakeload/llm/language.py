@@ -82,6 +82,8 @@ class LanguageModel:
     def predict(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Index and probability of each text's likeliest language; -1 and 0 for an empty text."""
         best, score = np.full(len(texts), -1), np.zeros(len(texts))
+        if not self.languages:
+            return best, score
         tables = self.pair_tables()
         for block in tb.blocks(texts):
             rows, first = windows(block)
@@ -149,7 +151,7 @@ def fit_languages(labelled: DataFrame, max_texts: int = 2000) -> LanguageModel:
     """Train on at most `max_texts` rows of `labelled` (columns text, lang), drawn by the texts' hashes.
 
     The bound holds for the training sample alone, which the driver reads. Rows without text or
-    language are left out. There must be at least one row.
+    language are left out. Without any row the model knows no language and answers `und`.
     """
     rows = (
         labelled.select("text", "lang")
@@ -159,7 +161,7 @@ def fit_languages(labelled: DataFrame, max_texts: int = 2000) -> LanguageModel:
         .toArrow()
     )
     if not rows.num_rows:
-        raise ValueError("no labelled text to learn languages from")
+        return LanguageModel([], [np.zeros((w, 256, FILTERS), np.float32) for w in WIDTHS], np.zeros((FILTERS * len(WIDTHS), 0)), np.zeros(0))
     return train(rows["text"].combine_chunks(), rows["lang"].to_pylist())
 
 
