@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 
 from lakeload.llm.storage import saved, text_key
 
-#: Digits, letters and everything that is not ASCII.
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-ANY_CASE_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+#: What parts words: every ASCII character but digits and letters.
+BETWEEN = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+BETWEEN_ANY_CASE = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 SHINGLE = 3
 #: Windows that one join sends to every task; more of them take more joins.
 MOST_BROADCAST = 100_000
@@ -26,7 +26,7 @@ MOST_BROADCAST = 100_000
 def words_of(text: Column) -> Column:
     """Words in order, A-Z in lower case; none for null."""
     lower = F.translate(text, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
-    return F.coalesce(F.regexp_extract_all(lower, F.lit(WORD), F.lit(0)), F.array().cast("array<string>"))
+    return F.array_remove(F.split(F.coalesce(lower, F.lit("")), BETWEEN), "")
 
 
 def _shingle(words: str, at: str) -> Column:
@@ -118,7 +118,7 @@ def contamination(docs: DataFrame, items: DataFrame, window: int = 10) -> DataFr
         .select(F.col("doc_id").alias("d"), F.col("text_key").alias("k"), covered.alias("n_hit"), "items")
     )
     counted = docs.select(
-        "doc_id", text_key().alias("text_key"), F.coalesce(F.regexp_count("text", F.lit(ANY_CASE_WORD)), F.lit(0)).cast("long").alias("n_words")
+        "doc_id", text_key().alias("text_key"), F.size(F.array_remove(F.split(F.coalesce("text", F.lit("")), BETWEEN_ANY_CASE), "")).cast("long").alias("n_words")
     )
     return counted.join(hits, F.col("doc_id").eqNullSafe(F.col("d")) & (F.col("text_key") == F.col("k")), "left").select(
         "doc_id",

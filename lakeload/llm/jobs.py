@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeload.llm import decontaminate, hosts, language, neardup, packing, secrets, toxicity
+from lakeload.llm import decontaminate, hosts, language, neardup, packing, search, secrets, substrings, toxicity
 
 URL_RULES = (
     hosts.Rule("allow", "org"),
@@ -99,3 +99,15 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(ids, 256).alias("items_sha256"),
         (F.col("n_hit") > 0).alias("contaminated"),
     )
+
+
+def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the passages of 35 words or more that occur more than once, as a digest of what is kept."""
+    found = substrings.remove_repeated(table(spark, folder, "documents"), window=35)
+    return found.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def similar_document_search(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten most similar documents of every document whose id is divisible by 20, among all documents."""
+    docs = table(spark, folder, "documents")
+    return search.similar_documents(docs, docs.where("doc_id % 20 = 0"))
