@@ -65,7 +65,7 @@ def random_part(text: str, bits: float, window: int) -> tuple[int, int] | None:
     """
     if len(text) < window:
         return None
-    weight = [0.0, *(c * math.log2(c) for c in range(1, window + 1))]
+    weight = [0.0, *(c * math.log2(c) for c in range(1, window + 2))]
     counts: dict[str, int] = {}
     total, first, last = 0.0, None, 0
     for i, char in enumerate(text):
