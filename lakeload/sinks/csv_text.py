@@ -31,8 +31,7 @@ def _field(name: str, dtype: T.DataType) -> Column:
     if isinstance(dtype, T.StringType):
         text = _quoted(c)
     elif isinstance(dtype, T.TimestampType):
-        utc = F.convert_timezone(F.current_timezone(), F.lit("UTC"), c.cast(T.TimestampNTZType()))
-        text = F.concat(F.date_format(utc, "yyyy-MM-dd HH:mm:ss.SSSSSS"), F.lit("Z"))
+        text = F.date_format(c, "yyyy-MM-dd HH:mm:ss.SSSSSSXXX")  # the offset tells a repeated autumn hour apart
     elif isinstance(dtype, T.TimestampNTZType):
         text = F.date_format(c, "yyyy-MM-dd HH:mm:ss.SSSSSS")
     elif isinstance(dtype, (T.ArrayType, T.MapType, T.StructType)):
@@ -48,6 +47,8 @@ def csv_lines(df: DataFrame) -> DataFrame:
     """One string column ``value``: each row as a CSV line, headers on first rows."""
     header = ",".join('"' + f.name.replace('"', '""') + '"' for f in df.schema.fields)
     line = F.concat_ws(",", *[_field(f.name, f.dataType) for f in df.schema.fields])
+    if len(df.columns) == 1:  # an empty line would be no row at all; readers drop the second field
+        line = F.when(col(df.columns[0]).isNull(), F.lit(",")).otherwise(line)
     first_in_partition = (F.monotonically_increasing_id().bitwiseAND(F.lit(_PARTITION_ROW_BITS))) == 0
     return df.select(
         F.when(first_in_partition, F.concat(F.lit(header + "\n"), line)).otherwise(line).alias("value")
@@ -56,7 +57,8 @@ def csv_lines(df: DataFrame) -> DataFrame:
 
 def write_csv(df: DataFrame, path: str, mode: str = "append") -> None:
     """Write ``df`` as headed CSV files under ``path`` (appending keeps earlier files)."""
-    csv_lines(df).write.mode(mode).option("lineSep", "\n").text(path)
+    # One file per task: the header stands in the first row of a task.
+    csv_lines(df).write.mode(mode).option("lineSep", "\n").option("maxRecordsPerFile", 0).text(path)
 
 
 def text_schema(schema: T.StructType) -> T.StructType:

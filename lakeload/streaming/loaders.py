@@ -4,11 +4,10 @@
   parsed per micro-batch and written to a folder named by the micro-batch id. A
   replayed micro-batch rewrites its own folder, and the file source records
   which inputs were taken in the checkpoint, so every file lands exactly once.
-* ``stream_fold``: daily batches arriving as files are folded into silver one
-  batch date at a time. Applied dates are recorded in a progress table after each
-  load; on restart, dates already recorded are skipped, and re-applying the last
-  one (if the stop fell between its load and its record) changes nothing, since a
-  batch loaded twice leaves silver as it was.
+* ``stream_fold``: every micro-batch's rows are first kept in a staging folder, again one
+  folder per micro-batch. Once all arrived files are taken, the staged dates are folded into
+  silver in order, each with all of its files. What was folded is recorded by date and
+  last micro-batch. Rows that arrive for a date already passed stay in staging, and ``late_rows`` lists them.
 
 Run times always come from the batch date, never from the clock.
 """
@@ -60,12 +59,17 @@ def stream_feed_files(
     return spark.read.parquet(out_folder).drop("epoch")
 
 
-def applied_dates(store: TableStore, table: str) -> set[dt.date]:
+def _staged(spark: SparkSession, checkpoint: str, schema: T.StructType) -> DataFrame:
+    return spark.read.schema(T.StructType([*schema.fields, T.StructField("__epoch", T.LongType())])).parquet(f"{checkpoint}-staged")
+
+
+def _folded(store: TableStore, table: str) -> dict[dt.date, int]:
+    """Dates folded so far and the last micro-batch whose rows each had."""
     name = store.silver_table("_progress")
     if not store.exists(name):
-        return set()
-    rows = store.read(name).where(F.col("table_name") == table).select("batch_date").distinct().collect()
-    return {r[0] for r in rows}
+        return {}
+    rows = store.read(name).where(F.col("table_name") == table).groupBy("batch_date").agg(F.max("epoch")).collect()
+    return {r[0]: r[1] for r in rows}
 
 
 def stream_fold(
@@ -76,38 +80,52 @@ def stream_fold(
     spec: LoadSpec,
     checkpoint: str,
     *,
-    files_per_batch: int = 1,
+    files_per_batch: int = 100,
     date_col: str = "batch_date",
 ) -> str:
-    """Fold every batch file that has arrived under ``landing`` into silver.
+    """Fold every batch file that has arrived under ``landing`` into silver; returns the silver table's name.
 
-    Returns the silver table name. Per micro-batch, its batch dates are applied in
-    ascending order; each applied date is recorded with its counts.
+    A date's rows may come in any number of files. All that arrived by the end of the call are folded
+    together. A date is folded once, and never after a later one: see ``late_rows``.
     """
     name = store.qualify_target(spec.silver_name)
-    progress = store.silver_table("_progress")
     business = list(spec.business or [c for c in schema.fieldNames() if c != date_col])
     stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(landing)
 
-    def apply(batch: DataFrame, epoch: int) -> None:
-        done = applied_dates(store, name)
-        days = [r[0] for r in batch.select(col(date_col)).distinct().orderBy(col(date_col)).collect()]
-        for day in days:
-            if day in done or (done and day < max(done)):
-                continue
-            rows = batch.where(col(date_col) == F.lit(day)).select(*[col(c) for c in business])
-            counts = load_clean_batch(store, spec, clean_batch(rows, spec.keys, business), RunClock.at_date(day))
-            record = spark.createDataFrame(
-                [(name, day, int(epoch), counts.rows_inserted, counts.rows_updated)], PROGRESS_SCHEMA
-            )
-            store.append(progress, record)
-            done.add(day)
-
-    q = stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    def stage(batch: DataFrame, epoch: int) -> None:
+        batch.withColumn("__epoch", F.lit(epoch).cast("long")).write.mode("overwrite").parquet(f"{checkpoint}-staged/part={epoch}")
+
+    q = stream.writeStream.foreachBatch(stage).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     q.awaitTermination()
+    staged, done = _staged(spark, checkpoint, schema), _folded(store, name)
+    days = staged.groupBy(col(date_col)).agg(F.max("__epoch")).where(col(date_col).isNotNull()).orderBy(col(date_col)).collect()
+    for day, epoch in days:
+        if done and day <= max(done):
+            continue
+        rows = staged.where(col(date_col) == F.lit(day)).select(*[col(c) for c in business])
+        counts = load_clean_batch(store, spec, clean_batch(rows, spec.keys, business), RunClock.at_date(day))
+        record = spark.createDataFrame([(name, day, int(epoch), counts.rows_inserted, counts.rows_updated)], PROGRESS_SCHEMA)
+        store.append(store.silver_table("_progress"), record)
+        done[day] = epoch
     return name
 
 
+def late_rows(
+    spark: SparkSession, schema: T.StructType, store: TableStore, spec: LoadSpec, checkpoint: str, *, date_col: str = "batch_date"
+) -> DataFrame:
+    """Rows set aside by ``stream_fold``, with the ``reason``: they came after their date, or a later one, was folded."""
+    done = _folded(store, store.qualify_target(spec.silver_name))
+    last = max(done, default=None)
+    folded = spark.createDataFrame(list(done.items()), "__day date, __last long")
+    staged = _staged(spark, checkpoint, schema).join(folded, col(date_col) == F.col("__day"), "left")
+    reason = (
+        F.when(col(date_col).isNull(), "no batch date")
+        .when(F.col("__epoch") > F.col("__last"), "date already loaded")
+        .when(F.col("__last").isNull() & (col(date_col) < F.lit(last)), "later date already loaded")
+    )
+    return staged.withColumn("reason", reason).where("reason is not null").select(*[col(c) for c in schema.fieldNames()], "reason")
+
+
 def progress(store: TableStore) -> DataFrame:
     """Applied batch dates with their micro-batch and counts."""
     return store.read(store.silver_table("_progress"))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from lakeload.jobs import roundtrip
 from lakeload.jobs.common import source
+from lakeload.sources.csv_files import read_csv
 from lakeload.sources.feed_text import long_records, parsed_records
 
 from .compare import assert_same_rows, spark_rows
@@ -73,3 +74,23 @@ def test_feed_parse_trims_outside_quotes_only(spark):
     files = spark.createDataFrame([(1, 'a,b\n  x  ," y "\n')], "file_id long, content string")
     got = long_records(parsed_records(files)).where(F.col("record_no") == 1).collect()
     assert {(r.column_name, r.value) for r in got} == {("a", "x"), ("b", " y ")}
+
+
+def test_round_trip_under_other_settings(spark):
+    # Made-up rows: both hours named 02:30 on the night the clocks go back, and a NULL in a lone column.
+    zone, most = spark.conf.get("spark.sql.session.timeZone"), "spark.sql.files.maxRecordsPerFile"
+    times = spark.sql("select id, timestamp_seconds(1761435000 + id * 1800) as at from range(40)")
+    lone = spark.createDataFrame([("a",), (None,), ("",)], "only string")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Europe/Berlin")
+        spark.conf.set(most, 7)
+        for df, label in ((times, "autumn"), (lone, "lone")):
+            assert_same_rows(spark_rows(roundtrip.csv_round_trip(spark, df, label)), spark_rows(df))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+        spark.conf.unset(most)
+
+
+def test_inferred_timestamps(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("id,at\n1,2025-06-02 10:00:00\n")
+    assert dict(read_csv(spark, str(tmp_path)).dtypes) == {"id": "int", "at": "timestamp"}
