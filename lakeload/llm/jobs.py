@@ -77,7 +77,7 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """How toxic every document is, by a model that has seen four fifths of the labels at most."""
     docs = table(spark, folder, "documents").select("doc_id", "text", (_fold(5) == 0).alias("held_out"))
     labels = table(spark, folder, "labels").select("doc_id", "toxic")
-    model = toxicity.fit_toxicity(docs.where("not held_out").join(labels, "doc_id"))
+    model = toxicity.fit_toxicity(docs.where("not held_out"), labels)
     return toxicity.score_toxicity(docs, model, ["doc_id", "held_out"])
 
 

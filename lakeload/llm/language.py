@@ -18,6 +18,7 @@ from pyspark.sql.types import DoubleType, StringType, StructField
 
 from lakeload.llm import textbytes as tb
 from lakeload.llm.mapping import with_computed
+from lakeload.llm.samples import drawn_texts
 
 WINDOW = 128
 WIDTHS = (2, 3, 4)
@@ -153,13 +154,7 @@ def fit_languages(labelled: DataFrame, max_texts: int = 2000) -> LanguageModel:
     The bound holds for the training sample alone, which the driver reads. Rows without text or
     language are left out. Without any row the model knows no language and answers `und`.
     """
-    rows = (
-        labelled.select("text", "lang")
-        .where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-        .orderBy(F.xxhash64("text"), "lang")
-        .limit(max_texts)
-        .toArrow()
-    )
+    rows = drawn_texts(labelled.where(F.col("text").rlike(r"\p{L}")), labelled, "lang", max_texts)
     if not rows.num_rows:
         return LanguageModel([], [np.zeros((w, 256, FILTERS), np.float32) for w in WIDTHS], np.zeros((FILTERS * len(WIDTHS), 0)), np.zeros(0))
     return train(rows["text"].combine_chunks(), rows["lang"].to_pylist())

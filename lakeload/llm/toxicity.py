@@ -19,6 +19,7 @@ from pyspark.sql.types import DoubleType, IntegerType, StructField
 
 from lakeload.llm import textbytes as tb
 from lakeload.llm.mapping import with_computed
+from lakeload.llm.samples import drawn_texts
 
 GRAMS = (4, 5, 6)
 BUCKET_BITS = 18
@@ -228,19 +229,13 @@ def _scale(highest: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:
     return float(w[0] / spread), float(w[1] - w[0] * mean / spread)
 
 
-def fit_toxicity(labelled: DataFrame, max_texts: int = 4000) -> ToxicityModel:
-    """Train on at most `max_texts` rows of `labelled` (columns text, toxic), drawn by the texts' hashes.
+def fit_toxicity(docs: DataFrame, labels: DataFrame | None = None, max_texts: int = 4000) -> ToxicityModel:
+    """Train on at most `max_texts` labelled texts, drawn by the texts' hashes.
 
-    The bound holds for the training sample alone, which the driver reads. Rows without text or
-    label are left out.
+    `docs` has the columns text and toxic, or doc_id and text with toxic in `labels` (doc_id, toxic). The bound holds for
+    the training sample alone, which the driver reads. Rows without text or label are left out.
     """
-    rows = (
-        labelled.select("text", "toxic")
-        .where(F.col("text").isNotNull() & F.col("toxic").isNotNull())
-        .orderBy(F.xxhash64("text"), "toxic")
-        .limit(max_texts)
-        .toArrow()
-    )
+    rows = drawn_texts(docs, docs if labels is None else labels, "toxic", max_texts, None if labels is None else "doc_id")
     texts = rows["text"].combine_chunks() if rows.num_rows else pa.array([], pa.string())
     return train(texts, np.array(rows["toxic"].to_pylist()))
 
