@@ -65,10 +65,13 @@ def replay_report(
         *[col(c).alias(f"__s{i}") for i, c in enumerate(business)], F.lit(True).alias("__held")
     )
     cond = [batch[c] == F.col(f"__s{business.index(c)}") for c in keys]
-    cond.append(equal_exact([batch[c] for c in payload], [F.col(f"__s{business.index(c)}") for c in payload]))
+    # Only the key joins: the payload is compared afterwards, so neither side is hashed and sorted on every column.
     joined = batch.join(s, on=cond, how="left")
+    same = F.col("__held")
+    if payload:
+        same = same & equal_exact([batch[c] for c in payload], [F.col(f"__s{business.index(c)}") for c in payload])
     rep = joined.groupBy(*[batch[c] for c in by]).agg(
-        F.count(F.lit(1)).alias("rows_in"), F.count("__held").alias("already_loaded_rows")
+        F.count(F.lit(1)).alias("rows_in"), F.count(F.when(same, 1)).alias("already_loaded_rows")
     )
     return rep.withColumn("passed", F.col("rows_in") > F.col("already_loaded_rows"))
 

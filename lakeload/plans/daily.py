@@ -48,6 +48,11 @@ class FeedInput:
     def business(self) -> list[str]:
         return list(self.spec.business or [c for c in self.batches.columns if c != "batch_date"])
 
+    @property
+    def carried(self) -> list[str]:
+        """Columns that describe the delivery, such as the source file: kept with rows set aside, never loaded."""
+        return [c for c in self.batches.columns if c != "batch_date" and c not in self.business]
+
     def batch(self, day: dt.date) -> DataFrame:
         return self.batches.where(F.col("batch_date") == F.lit(day)).select(*[col(c) for c in self.business])
 
@@ -70,6 +75,11 @@ class DayReport:
     gate: dict = field(default_factory=dict)
 
 
+def quarantine_table(store: TableStore, spec: LoadSpec) -> str:
+    """The table of a feed's rows set aside: the original row, ``reason`` and ``batch_date``."""
+    return store.silver_table(f"{spec.bronze_table}_quarantine")
+
+
 def _silver_rows_for_guard(store: TableStore, spec: LoadSpec) -> DataFrame | None:
     name = store.qualify_target(spec.silver_name)
     if not store.exists(name):
@@ -187,12 +197,13 @@ def run_day(
         raw = batches[f.spec.bronze_table]
         split = None
         if mode == "quarantine":
-            split = split_batch(raw, f.spec.keys, f.business)
+            whole = f.batches.where(F.col("batch_date") == F.lit(day)).drop("batch_date")
+            split = split_batch(whole, f.spec.keys, f.business, carry=f.carried)
             split.distinct.persist()
             stats = split.distinct.agg(F.sum("__copies").alias("n"), F.count(F.lit(1)).alias("d")).collect()[0]
             obs = Observation(f"quarantine_{unique_suffix()}")
-            q = split.quarantine.withColumn("batch_date", F.lit(day)).observe(obs, F.count(F.lit(1)).alias("n"))
-            store.append(store.silver_table(f"{f.spec.bronze_table}_quarantine"), q)
+            q = split.quarantine.drop("__copies").withColumn("batch_date", F.lit(day))
+            store.append(quarantine_table(store, f.spec), q.observe(obs, F.count(F.lit(1)).alias("n")))
             rep.rows_quarantined = int(obs.get["n"])
             rep.repeats_dropped = int(stats["n"] or 0) - int(stats["d"] or 0)
             clean = landed = split.clean

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from lakeload.functions.audit import RunClock
 from lakeload.functions.columns import col
 from lakeload.operators.cleaning import clean_batch
+from lakeload.operators.gates import schema_report
 from lakeload.operators.strategies import CLOSED, INSERTED, OPENED, UPDATED, insert_only, scd2, upsert
 from lakeload.plans.spec import LoadSpec
 from lakeload.session import unique_suffix
@@ -113,3 +114,27 @@ def fold_batches(
             )
         )
     return counts
+
+
+def fold_fitting_batches(
+    store: TableStore, spec: LoadSpec, batches: Iterable[tuple[dt.date, DataFrame]]
+) -> dict[dt.date, list[str]]:
+    """As ``fold_batches``, but a batch is loaded only if its columns fit the silver table.
+
+    Every column of the batch must be in the table with exactly the same type, in any order. A batch that
+    doesn't fit is refused whole: silver keeps its files, and the columns at fault, with both types, are added to the
+    table ``refused_columns``. Returns each date's columns at fault, none for a loaded batch.
+    """
+    name = store.qualify_target(spec.silver_name)
+    faults: dict[dt.date, list[str]] = {}
+    for day, batch in sorted(batches, key=lambda x: x[0]):
+        faults[day] = []
+        if store.exists(name):
+            misfits = schema_report(batch, store.read(name).schema).where(~F.col("passed")).drop("passed")
+            faults[day] = [r["column_name"] for r in misfits.collect()]
+            if faults[day]:
+                where = [F.lit(spec.silver_name).alias("table_name"), F.lit(day).alias("batch_date")]
+                store.append(store.silver_table("refused_columns"), misfits.select(*where, "*"))
+                continue
+        load_clean_batch(store, spec, clean_batch(batch, spec.keys), RunClock.at_date(day))
+    return faults

@@ -21,6 +21,7 @@ CASES = [
     (members.history_legacy_format_export, "member_history_legacy_export"),
     (members.history_change_counts, "member_history_change_counts"),
     (members.member_batch_quarantine, "member_quarantine"),
+    (pipelines.quarantine_report, "quarantine_counts"),
     (pipelines.resume_interrupted_run, "resume_stages"),
     (feeds.backdated_batch_rejection, "backdated_files"),
 ]
