@@ -7,17 +7,29 @@ from pyspark.sql import functions as F
 
 from lakeload.session import run_folder
 
+_DROP_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def saved(df: DataFrame, label: str) -> DataFrame:
     """Write `df` to the shared work folder and read it back.
 
     This cuts the lineage: a lost executor costs its running tasks, not the work before
     them, and later reads do not compute the plan again. The folder stays, because the
-    returned frame is read lazily; retention of the work folder removes it.
+    returned frame is read lazily; retention of the work folder removes it. The shuffle files
+    of the write go as soon as it ends: nothing reads them again, and a chain of such tables would
+    otherwise keep them all on the executors' disks until the driver next collects garbage.
     """
     spark = df.sparkSession
     path = run_folder(spark, label)
-    df.write.parquet(path)
+    before = spark.conf.get(_DROP_SHUFFLES, None)
+    spark.conf.set(_DROP_SHUFFLES, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        if before is None:
+            spark.conf.unset(_DROP_SHUFFLES)
+        else:
+            spark.conf.set(_DROP_SHUFFLES, before)
     return spark.read.schema(df.schema).parquet(path)
 
 
