@@ -13,13 +13,16 @@ In ``gate`` mode a failed gate or guard rejects the whole day for every feed. In
 ``quarantine`` mode batches are split instead: NULL-key and conflicting rows go
 to a quarantine table and the clean rows load. In ``clean`` mode batches are
 cleaned silently (the fold rules) and bronze keeps the raw batch.
+
+With a ``StageLog``, a load that failed midway can be started again: stages that succeeded
+are not repeated, and feeds that are already loaded don't block the day.
 Reports are collected on the driver, one small row per feed and day.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
@@ -32,6 +35,7 @@ from lakeload.operators.cleaning import clean_batch, split_batch
 from lakeload.operators.gates import key_report, replay_report
 from lakeload.plans.fold import LoadCounts, load_clean_batch
 from lakeload.plans.spec import LoadSpec
+from lakeload.plans.stages import StageLog
 from lakeload.session import unique_suffix
 from lakeload.sinks.archive import archive, archive_folder
 from lakeload.sinks.tables import TableStore
@@ -129,6 +133,7 @@ def run_daily(
     mode: str = "gate",
     days: Sequence[dt.date] | None = None,
     parallel: int = 4,
+    log: StageLog | None = None,
 ) -> list[DayReport]:
     """Run the daily load over ``days`` (default: every batch date of any feed).
 
@@ -144,7 +149,7 @@ def run_daily(
     gates = gate_reports(feeds)
     reports: list[DayReport] = []
     for day in days:
-        reports.extend(run_day(spark, store, feeds, archive_root, day, mode=mode, gates=gates, parallel=parallel))
+        reports.extend(run_day(spark, store, feeds, archive_root, day, mode=mode, gates=gates, parallel=parallel, log=log))
     return reports
 
 
@@ -158,6 +163,7 @@ def run_day(
     mode: str = "gate",
     gates: dict[tuple[str, dt.date], dict] | None = None,
     parallel: int = 4,
+    log: StageLog | None = None,
 ) -> list[DayReport]:
     """One day of the daily load for every feed; see the module docstring."""
     batches = {f.spec.bronze_table: f.batch(day) for f in feeds}
@@ -177,6 +183,8 @@ def run_day(
     for f in feeds:
         if rejected:
             break
+        if log and log.started(f.spec.bronze_table, day):
+            continue
         checked = guard(store, f, batches[f.spec.bronze_table])
         if checked is not None:
             rep = reports[f.spec.bronze_table]
@@ -194,28 +202,41 @@ def run_day(
         if rep.status == "rejected":
             _finish(store, f, rep)
             return
+
+        def stage(name: str, action: Callable[[], dict[str, int]]) -> None:
+            counts = log.run(f.spec.bronze_table, day, name, action) if log else action()
+            for what, n in counts.items():
+                setattr(rep, what, n)
+
+        def set_aside() -> dict[str, int]:
+            stats = split.distinct.agg(F.sum("__copies").alias("n"), F.count(F.lit(1)).alias("d")).collect()[0]
+            obs = Observation(f"quarantine_{unique_suffix()}")
+            q = split.quarantine.drop("__copies").withColumn("batch_date", F.lit(day))
+            store.append(quarantine_table(store, f.spec), q.observe(obs, F.count(F.lit(1)).alias("n")))
+            return {"rows_quarantined": int(obs.get["n"]), "repeats_dropped": int(stats["n"] or 0) - int(stats["d"] or 0)}
+
+        def replace_bronze() -> dict[str, int]:
+            store.replace(store.bronze_table(f.spec.bronze_table), landed)
+            return {}
+
+        def merge() -> dict[str, int]:
+            done: LoadCounts = load_clean_batch(store, f.spec, clean, RunClock.at_date(day))
+            return {"rows_inserted": done.rows_inserted, "rows_updated": done.rows_updated, "silver_rows": done.silver_rows}
+
         raw = batches[f.spec.bronze_table]
         split = None
         if mode == "quarantine":
             whole = f.batches.where(F.col("batch_date") == F.lit(day)).drop("batch_date")
             split = split_batch(whole, f.spec.keys, f.business, carry=f.carried)
             split.distinct.persist()
-            stats = split.distinct.agg(F.sum("__copies").alias("n"), F.count(F.lit(1)).alias("d")).collect()[0]
-            obs = Observation(f"quarantine_{unique_suffix()}")
-            q = split.quarantine.drop("__copies").withColumn("batch_date", F.lit(day))
-            store.append(quarantine_table(store, f.spec), q.observe(obs, F.count(F.lit(1)).alias("n")))
-            rep.rows_quarantined = int(obs.get["n"])
-            rep.repeats_dropped = int(stats["n"] or 0) - int(stats["d"] or 0)
+            stage("validate", set_aside)
             clean = landed = split.clean
         else:
             clean = clean_batch(raw, f.spec.keys, f.business)
             landed = raw
-        rep.archive_path, rep.archived_rows = archive_bronze(store, f, archive_root, day)
-        store.replace(store.bronze_table(f.spec.bronze_table), landed)
-        counts: LoadCounts = load_clean_batch(store, f.spec, clean, RunClock.at_date(day))
-        rep.rows_inserted, rep.rows_updated, rep.silver_rows = (
-            counts.rows_inserted, counts.rows_updated, counts.silver_rows,
-        )
+        stage("archive", lambda: {"archived_rows": archive_bronze(store, f, archive_root, day)[1]})
+        stage("bronze", replace_bronze)
+        stage("silver", merge)
         if split is not None:
             split.distinct.unpersist()
 
