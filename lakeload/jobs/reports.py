@@ -10,8 +10,9 @@ from lakeload.functions.fingerprint import row_fingerprint
 from lakeload.functions.keys import glued_key, key_text
 from lakeload.jobs.common import FEEDS, MEMBER, PRICE, SHIPMENT, Feed, source
 from lakeload.operators.churn import churn_counts, keyed_changes
-from lakeload.operators.gates import key_report
+from lakeload.operators.gates import enforce, key_report
 from lakeload.plans.fold import batch_dates
+from lakeload.sinks.tables import TableStore
 
 COMPARE_WITH = {"scd2": "latest", "upsert": "latest", "insert_only": "first"}
 
@@ -32,6 +33,13 @@ def raw_validation_run(spark: SparkSession, folder: str) -> DataFrame:
     return _stack(frames)
 
 
+def validate_feeds(spark: SparkSession, folder: str, store: TableStore) -> DataFrame:
+    """Write the key gate report to the bronze table ``validation``, then raise GateFailed if any batch failed."""
+    name = store.bronze_table("validation")
+    store.replace(name, raw_validation_run(spark, folder))
+    return enforce(store.read(name), "key gate")
+
+
 def lineitem_key_gate(spark: SparkSession, folder: str) -> DataFrame:
     """Key gate on lineitem with the composite key (l_orderkey, l_linenumber)."""
     return key_report(source(spark, folder, "lineitem"), ["l_orderkey", "l_linenumber"])
