@@ -198,10 +198,11 @@ def test_crossing_keeps_every_piece_once():
     assert len(plan) <= len(packing.best_fit(lengths, [], list(range(200)), 100))
 
 
-def test_search_equals_scoring_every_document(spark):
+@pytest.mark.parametrize(("k", "options"), [(5, {"k": 5, "terms": 1000}), (10, {})])
+def test_search_equals_scoring_every_document(spark, k, options):
     texts = [(i, words(i, 60, 300)) for i in range(120)] + [(200, None), (None, words(1, 60, 300))]
     docs = spark.createDataFrame(texts, "doc_id long, text string")
-    got = search.similar_documents(docs, docs.where("doc_id < 10"), k=5, terms=1000).collect()
+    got = search.similar_documents(docs, docs.where("doc_id < 10"), **options).collect()
     rows = {d: Counter((t or "").split()) for d, t in texts if d is not None}
     df = Counter(t for c in rows.values() for t in c)
     mean = docs.where("doc_id is not null").agg(F.avg(F.size(F.split("text", " ")))).first()[0]
@@ -210,7 +211,7 @@ def test_search_equals_scoring_every_document(spark):
             (sum(np.log(1 + (121 - df[t] + 0.5) / (df[t] + 0.5)) * c[t] * 2.2 / (c[t] + 1.2 * (0.25 + 0.75 * c.total() / mean)) for t in rows[q] if t in c) for d, c in rows.items() if d != q),
             reverse=True,
         )  # every term of the query counts
-        assert [r.score for r in sorted(got, key=lambda r: r["rank"]) if r.query_id == q] == pytest.approx(scores[:5])
+        assert [r.score for r in sorted(got, key=lambda r: r["rank"]) if r.query_id == q] == pytest.approx(scores[:k])
 
 
 def test_language_on_unseen_texts(spark, sf001):
