@@ -26,6 +26,8 @@ GROUP = 4096
 ISLANDS = 2
 EPOCHS = 2
 REOPENED = 8
+#: A group holds tokens for so many sequences at least, so that those opened again are a small part of it.
+LEAST_SEQUENCES = 4 * REOPENED
 
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
@@ -147,16 +149,17 @@ def _evolved(groups: DataFrame, capacity: int) -> DataFrame:
 def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     """Add sequence_id and offset to `pieces` (column length, at most `capacity`).
 
-    Pieces are dealt at random into groups of about GROUP, each packed on its own. The least-filled
+    Pieces are dealt at random into groups of about GROUP, or more if they are so short that these would not fill
+    LEAST_SEQUENCES; each is packed on its own. The least-filled
     sequences of every group are then opened again and their pieces packed together in fewer
     groups, and so on until one group is left: so it costs no more sequences than
-    packing all pieces at once, though no task ever sees them all.
+    packing all pieces at once, though no task ever sees them all. Each turn leaves a quarter of the tokens at most.
     """
     names = pieces.columns
     left, done, turn = pieces, None, 0
     while True:
-        count = left.count()
-        n = max(1, -(-count // GROUP))
+        count, tokens = left.agg(F.count("*"), F.coalesce(F.sum("length"), F.lit(0))).first()
+        n = max(1, min(-(-count // GROUP), tokens // (LEAST_SEQUENCES * capacity)))
         dealt = left.withColumn("__group", F.floor(F.rand(turn) * n)) if n > 1 else left.withColumn("__group", F.lit(0).cast("long"))
         groups = dealt.groupBy(F.col("__group").alias("group")).agg(F.collect_list(F.struct(*names)).alias("pieces"))
         packed = _evolved(saved(groups, "groups"), capacity)

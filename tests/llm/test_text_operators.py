@@ -190,6 +190,12 @@ def test_packing(spark, texts):
     assert max(sequences.values()) <= capacity and len(sequences) <= -(-sum(r.length for r in got) // capacity) + 1
 
 
+def test_packing_of_very_short_pieces_ends(spark):
+    pieces = spark.range(100_000).select(F.col("id").alias("doc_id"), F.lit(1).cast("long").alias("length"))
+    got = packing.pack(pieces, 1024).groupBy("sequence_id").agg(F.sum("length").alias("fill"), F.countDistinct("doc_id").alias("docs")).collect()
+    assert sum(r.docs for r in got) == 100_000 and max(r.fill for r in got) <= 1024 and len(got) == 98
+
+
 def test_crossing_keeps_every_piece_once():
     lengths = np.random.default_rng(2).integers(20, 70, 200).tolist()
     plan = packing.evolve(lengths, [], 1, 100)
