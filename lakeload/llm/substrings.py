@@ -5,7 +5,8 @@ anchor. Neighbouring windows mostly share theirs and are cut out together, as a
 equal anchors, so all places where a window can repeat lie in the shard of its anchor, and strips
 with an anchor found nowhere else need no search. Equal strips are counted, not searched. For
 the others, backward search over the shard's index finds how far the words before each place
-also occur elsewhere, and windows matched in full are repeated.
+also occur elsewhere, and windows matched in full are repeated. An anchor with more text around it than one
+index should hold is not searched: the windows there are dealt out and counted by their own hashes.
 """
 
 from __future__ import annotations
@@ -136,6 +137,24 @@ def _search(cut: DataFrame, window: int) -> DataFrame:
     return cut.groupBy("shard").applyInArrow(run, "anchor long, content long, ranges array<struct<a: int, b: int>>")
 
 
+def _count_windows(cut: DataFrame, window: int) -> DataFrame:
+    """The same as `_search`, by counting each window's hash: no task holds all the text around an anchor."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i, words in enumerate(batch.column("words")):
+                number = np.frombuffer(words.as_py(), "<u4").astype(np.uint64)
+                at = np.arange(len(number) - window + 1)
+                hashes = tb.Runs(tb.mix(number + np.uint64(1))).hash(at, at + window).astype(np.int64)
+                same = [batch.column(c).take(pa.array(np.full(len(at), i))) for c in ("anchor", "content", "copies")]
+                yield pa.RecordBatch.from_arrays([*same, pa.array(at.astype(np.int32)), pa.array(hashes)], names=["anchor", "content", "copies", "a", "hash"])
+
+    windows = saved(cut.mapInArrow(run, "anchor long, content long, copies long, a int, hash long"), "windows")
+    repeated = windows.groupBy("hash").agg(F.count("*").alias("n")).where("n > 1").select("hash")
+    found = windows.where("copies = 1").join(repeated, "hash", "left_semi")
+    return found.groupBy("anchor", "content").agg(F.collect_list(F.struct("a", (F.col("a") + window).alias("b"))).alias("ranges"))
+
+
 def remove_repeated(docs: DataFrame, window: int = 50) -> DataFrame:
     """Remove every word covered by a window of `window` words that also starts anywhere else, in any document.
 
@@ -150,13 +169,19 @@ def remove_repeated(docs: DataFrame, window: int = 50) -> DataFrame:
     )
     around = Window.partitionBy("anchor")
     shared = saved(
-        contents.withColumn("places", F.sum("copies").over(around)).withColumn("single", F.min("copies").over(around)).where("places > 1"), "shared-strips"
+        contents.withColumn("places", F.sum("copies").over(around)).withColumn("single", F.min("copies").over(around))
+        .withColumn("around", F.sum("place.size").over(around)).where("places > 1"), "shared-strips"
     )
+    large = F.col("around") > SHARD_WORDS
     searched = shared.where("single = 1")
-    shards = max(1, -(-(searched.agg(F.sum("place.size")).first()[0] or 0) // SHARD_WORDS))
-    cut = _cut(searched, keyed).withColumn("shard", F.pmod(F.xxhash64("anchor"), F.lit(shards)))
+    held, apart = searched.agg(F.sum(F.when(~large, F.col("place.size"))), F.count_if(large)).first()
+    shards = max(1, -(-(held or 0) // SHARD_WORDS))
+    cut = _cut(searched.where(~large), keyed).withColumn("shard", F.pmod(F.xxhash64("anchor"), F.lit(shards)))
     whole = F.expr("array(struct(0 as a, place.size as b))")
-    ranges = saved(shared.where("copies > 1").select("anchor", "content", whole.alias("ranges")).unionByName(_search(cut, window)), "repeated-strips")
+    ranges = shared.where("copies > 1").select("anchor", "content", whole.alias("ranges")).unionByName(_search(cut, window))
+    if apart:
+        ranges = ranges.unionByName(_count_windows(_cut(searched.where(large), keyed), window))
+    ranges = saved(ranges, "repeated-strips")
     spans = (
         table.join(ranges, ["anchor", "content"])
         .select("doc_id", "text_key", "start", F.inline("ranges"))

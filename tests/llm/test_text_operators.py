@@ -83,16 +83,34 @@ def test_one_row_stays_of_each_group(spark, texts):
     assert Counter(r.doc_id for r in kept.collect()) == Counter([1, 4, 5, 6, 7, 8, 9, None, 10])
 
 
-def test_repeated_passages(spark, texts):
-    window = 35
+def without_repeats(texts, window):
     rows = [(d, (t or "").split()) for d, t, _ in texts]
     count = Counter(tuple(w[i : i + window]) for _, w in rows for i in range(len(w) - window + 1))
     want = []
     for d, w in rows:
         gone = {j for i in range(len(w) - window + 1) if count[tuple(w[i : i + window])] > 1 for j in range(i, i + window)}
         want.append((d, len(w), len(gone), " ".join(x for i, x in enumerate(w) if i not in gone)))
-    got = [tuple(r) for r in substrings.remove_repeated(spark.createDataFrame(texts, DOCS), window).collect()]
-    assert sorted(got, key=str) == sorted(want, key=str)
+    return sorted(want, key=str)
+
+
+def test_repeated_passages(spark, texts):
+    got = [tuple(r) for r in substrings.remove_repeated(spark.createDataFrame(texts, DOCS), 35).collect()]
+    assert sorted(got, key=str) == without_repeats(texts, 35)
+
+
+def test_text_around_a_common_passage_never_fills_one_index(spark, texts, monkeypatch):
+    largest = []
+
+    def search(cut, window, plain=substrings._search):
+        largest.append(cut.groupBy("shard").agg((F.sum(F.length("words")) / 4).alias("n")).agg(F.max("n")).first()[0] or 0)
+        return plain(cut, window)
+
+    monkeypatch.setattr(substrings, "SHARD_WORDS", 1000)
+    monkeypatch.setattr(substrings, "_search", search)
+    common = [(100 + i, f"{words(100 + i, 40)} {words(2, 40)} {words(400 + i, 40)}", None) for i in range(150)]
+    got = [tuple(r) for r in substrings.remove_repeated(spark.createDataFrame(texts + common, DOCS), 35).collect()]
+    assert sorted(got, key=str) == without_repeats(texts + common, 35)
+    assert largest[0] <= 3000
 
 
 def test_index_finds_how_far_symbols_repeat():
