@@ -46,6 +46,8 @@ class CharacterClass:
 
 CLASSES = (
     CharacterClass("hexadecimal", r"[0-9a-f]+|[0-9A-F]+", 3.0),
+    # Digits in two places at least, as a word with a year or number in it is as varied as a short key.
+    CharacterClass("letters of one case and digits", r"(?=.*[0-9][a-z]+[0-9])[a-z0-9]+|(?=.*[0-9][A-Z]+[0-9])[A-Z0-9]+", 3.5),
     CharacterClass("base64", r"[A-Za-z0-9+/_=-]+", 3.9),
 )
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import string
 import zlib
 from collections import Counter
 
@@ -145,6 +146,16 @@ def test_secrets(spark):
     assert masked == {**dict(rows), 1: "é [secret] [secret]' x", 3: "see [secret]."}
 
 
+@pytest.mark.parametrize("characters", ["0123456789abcdef", string.ascii_lowercase + string.digits, string.ascii_uppercase + string.digits, string.ascii_letters + string.digits])
+def test_random_keys_are_found_and_words_with_numbers_are_not(characters):
+    # Made-up keys.
+    random = np.random.default_rng(3)
+    keys = ["".join(random.choice(list(characters), 24)) for _ in range(500)]
+    assert sum(map(bool, secrets.SecretScanner().scan(pa.array(keys)))) >= 0.9 * len(keys)
+    clean = ["donaudampfschifffahrt2019", "worldchampionship2022final", "covid19vaccinationprogramme", "INTERNATIONALIZATION2024"]
+    assert secrets.SecretScanner().scan(pa.array(clean)) == [[]] * len(clean)
+
+
 def test_entropy_by_steps_equals_entropy_of_each_window():
     text = "aaaaaaaaaaaaaaaaaaaaaaab1C2d3E4f5G6h7I8j9K0aaaaaaaaaaaaaaaaaaaaaaaaaa"
 
