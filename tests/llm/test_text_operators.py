@@ -249,6 +249,14 @@ def test_search_equals_scoring_every_document(spark, k, options):
         assert [r.score for r in sorted(got, key=lambda r: r["rank"]) if r.query_id == q] == pytest.approx(scores[:k])
 
 
+def test_search_in_shards_and_blocks_finds_the_same(spark, monkeypatch):
+    docs = spark.createDataFrame([(i, words(i, 60, 300)) for i in range(120)], "doc_id long, text string")
+    whole = search.similar_documents(docs, docs).collect()
+    monkeypatch.setattr(search, "SHARD_CHARS", 10_000)
+    monkeypatch.setattr(search, "BLOCK_TERMS", 2_000)
+    assert sorted(search.similar_documents(docs, docs).collect()) == sorted(whole)
+
+
 def test_language_on_unseen_texts(spark, sf001):
     docs = spark.read.parquet(os.path.join(sf001, "documents.parquet"))
     model = language.fit_languages(docs.where("doc_id % 4 != 2"))
