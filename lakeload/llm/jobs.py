@@ -7,7 +7,20 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeload.llm import decontaminate, hosts, language, neardup, packing, search, secrets, substrings, toxicity
+from lakeload.llm import (
+    decontaminate,
+    divergence,
+    hosts,
+    language,
+    neardup,
+    packing,
+    search,
+    secrets,
+    substrings,
+    toxicity,
+    vector_codes,
+)
+from lakeload.llm.storage import saved
 
 URL_RULES = (
     hosts.Rule("allow", "org"),
@@ -111,3 +124,23 @@ def similar_document_search(spark: SparkSession, folder: str) -> DataFrame:
     """The ten most similar documents of every document whose id is divisible by 20, among all documents."""
     docs = table(spark, folder, "documents")
     return search.similar_documents(docs, docs.where("doc_id % 20 = 0"))
+
+
+def source_word_use(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the word use of every source is from others of its language, and its 200 most telling terms."""
+    return divergence.source_divergence(table(spark, folder, "documents"))
+
+
+def vector_code_table(spark: SparkSession, folder: str) -> DataFrame:
+    """The code of every embedding in hex, its squared error, that of all with its label, and a digest of the codebooks."""
+    codes, books = vector_codes.compress_vectors(table(spark, folder, "embeddings"), keep=["vec_id", "label"])
+    coded = saved(codes, "vector_codes")
+    by_label = coded.groupBy("label").agg(F.sum("error").alias("label_error")).withColumnRenamed("label", "of")
+    written = ",".join(map(str, books.reshape(-1).tolist()))
+    return coded.join(by_label, F.col("label").eqNullSafe(F.col("of"))).select(
+        "vec_id",
+        F.array_join(F.transform("codes", lambda c: F.lower(F.lpad(F.hex(c), 2, "0"))), "").alias("code"),
+        "error",
+        "label_error",
+        F.sha2(F.lit(written), 256).alias("codebooks_sha256"),
+    )
