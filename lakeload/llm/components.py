@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeload.llm.storage import saved
 
 
+def _with_smallest(edges: DataFrame) -> DataFrame:
+    """Add to each link the smallest neighbour of its node `a`, found by task before anything is shuffled."""
+    return edges.join(edges.groupBy("a").agg(F.min("b").alias("low")), "a")
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """Map each node of `links` (columns a, b; long) to the smallest node it reaches.
 
@@ -24,9 +29,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     mark = None
     while True:
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        around = both.withColumn("low", F.least("a", F.min("b").over(Window.partitionBy("a"))))
+        around = _with_smallest(both).withColumn("low", F.least("a", "low"))
         large = around.where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b")).distinct()
-        below = large.withColumn("low", F.min("b").over(Window.partitionBy("a")))
+        below = _with_smallest(large)
         small = below.select(
             F.explode(F.array(F.struct("a", F.col("low").alias("b")), F.struct(F.col("b").alias("a"), F.col("low").alias("b")))).alias("e")
         ).select("e.*")

@@ -13,6 +13,7 @@ from lakeload.llm import (
     hosts,
     language,
     neardup,
+    ngram_join,
     packing,
     search,
     secrets,
@@ -144,3 +145,8 @@ def vector_code_table(spark: SparkSession, folder: str) -> DataFrame:
         "label_error",
         F.sha2(F.lit(written), 256).alias("codebooks_sha256"),
     )
+
+
+def similar_ngram_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share 80 of 100 five-word n-grams."""
+    return ngram_join.similar_documents(table(spark, folder, "documents"))

@@ -21,13 +21,14 @@ from pyspark.sql import functions as F
 
 from lakeload.llm import textbytes as tb
 from lakeload.llm.components import connected_components
-from lakeload.llm.storage import saved, text_key
+from lakeload.llm.overlap import joining_links, without_singles
+from lakeload.llm.storage import likely_in, marked_likely, row_key, saved, text_key
 
 CHUNKS = 8
 CHUNK_SYMBOLS = 6
 SYMBOLS = CHUNKS * CHUNK_SYMBOLS
 #: Shingles that a task compares at a time. Larger regions are cut into blocks, compared pair by pair.
-BLOCK_SHINGLES = 1 << 18
+BLOCK_SHINGLES = 1 << 20
 
 _SPACE = tb.is_space()
 _VALUES = tb.byte_values(fold_case=True)
@@ -85,50 +86,13 @@ def signatures(docs: DataFrame, width: int) -> DataFrame:
     return rows.mapInArrow(run, "doc_id long, text_key long, n_shingles long, set_id long, keys array<long>")
 
 
-def forest(sizes: np.ndarray, hashes: np.ndarray, bounds: np.ndarray, percent: int, cross: np.ndarray | None = None) -> list[tuple[int, int]]:
-    """Links that join the same sets as all links of similar sets do.
-
-    Sets are similar if their intersection has at least `percent` hundredths of their union. Shingles that one
-    set alone holds cannot be shared, which rules out most sets before any comparison. With `cross`,
-    only sets of different sides are compared.
-    """
-    n = len(sizes)
-    _, token = np.unique(hashes, return_inverse=True)
-    shared = np.bincount(token)[token] > 1
-    held = np.concatenate([[0], np.cumsum(shared)])[bounds]
-    near = np.flatnonzero(100 * np.diff(held) >= percent * sizes)
-    if len(near) < 2:
-        return []
-    label, links = np.arange(n), []
-    owner = np.repeat(np.arange(n), np.diff(bounds))
-    open_row = np.zeros(n, bool)
-    open_row[near] = True
-    keep = shared & open_row[owner]
-    token, owner = token[keep], owner[keep]
-    first = np.searchsorted(owner, np.arange(n + 1))
-    mark = np.zeros(token.max() + 1, bool)
-    for i in near[:-1]:
-        mark[token[first[i] : first[i + 1]]] = True
-        later = slice(first[i + 1], None)
-        both = np.bincount(owner[later][mark[token[later]]], minlength=n)
-        mark[token[first[i] : first[i + 1]]] = False
-        similar = 100 * both >= percent * (sizes + sizes[i] - both)
-        if cross is not None:
-            similar &= cross != cross[i]
-        for j in np.flatnonzero(similar & (both > 0)):
-            if label[j] != label[i]:
-                links.append((int(i), int(j)))
-                label[label == label[j]] = label[i]
-    return links
-
-
 def _region_links(region_texts: DataFrame, width: int, percent: int) -> DataFrame:
-    """Links between the sets of each region. Rows: task, region, side, set_id, text."""
+    """Links between the sets of each region. Rows: task, region, set_id, text."""
 
     def run(table: pa.Table) -> pa.Table:
         table = table.combine_chunks()
         texts, set_id = table["text"].combine_chunks(), table["set_id"].to_numpy()
-        region, side = table["region"].to_numpy(), table["side"].to_numpy()
+        region = table["region"].to_numpy()
         sets: list[np.ndarray] = []
         for _, hashes, bounds in shingle_sets(texts, width):
             sets += [hashes[a:b] for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
@@ -139,9 +103,8 @@ def _region_links(region_texts: DataFrame, width: int, percent: int) -> DataFram
             if len(rows) > 1:
                 own = [sets[r] for r in rows]
                 sizes = np.array([len(s) for s in own])
-                cross = side[rows] if len(set(side[rows].tolist())) > 1 else None
-                bounds = np.concatenate([[0], np.cumsum(sizes)])
-                found += [(set_id[rows[i]], set_id[rows[j]]) for i, j in forest(sizes, np.concatenate(own), bounds, percent, cross)]
+                items, bounds = without_singles(np.concatenate(own), np.concatenate([[0], np.cumsum(sizes)]))
+                found += [(set_id[rows[i]], set_id[rows[j]]) for i, j in joining_links(items, bounds, sizes, percent)]
         a, b = zip(*found, strict=True) if found else ([], [])
         return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
 
@@ -163,30 +126,37 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     sets = saved(
         rows.where("set_id is not null")
         .groupBy("set_id")
-        .agg(F.min("doc_id").alias("doc_id"), F.min("n_shingles").alias("n_shingles"), F.min(F.struct("doc_id", "text_key")).alias("row")),
+        .agg(
+            F.min("doc_id").alias("doc_id"),
+            F.min("n_shingles").alias("n_shingles"),
+            F.min(F.struct("doc_id", "text_key")).alias("row"),
+            F.any_value("keys").alias("keys"),
+        ),
         "sets",
     )
-    keys = rows.where("set_id is not null").select("set_id", F.explode("keys").alias("key")).distinct()
-    meeting = keys.select("set_id", F.min("set_id").over(Window.partitionBy("key")).alias("other")).where("set_id != other")
+    keys = sets.select("set_id", F.explode("keys").alias("key"))
+    met = keys.groupBy("key").agg(F.min("set_id").alias("other"), F.max("set_id").alias("last")).where("other != last")
+    meeting = keys.join(met, "key").where("set_id != other").select("set_id", "other").distinct()
     regions = connected_components(meeting.select(F.col("set_id").alias("a"), F.col("other").alias("b")))
     region_of = regions.select(F.col("node").alias("set_id"), F.col("root").alias("region"))
     region_of = region_of.unionByName(region_of.select(F.col("region").alias("set_id"), "region").distinct())
-    members = saved(region_of.join(sets, "set_id"), "regions")
+    members = saved(region_of.join(sets.drop("keys"), "set_id"), "regions")
 
     total = members.groupBy("region").agg(F.sum("n_shingles").alias("total"))
     blocks = total.select("region", F.ceil(F.col("total") / BLOCK_SHINGLES).cast("int").alias("blocks"), "total")
-    tasks = max(1, -(-(members.agg(F.sum("n_shingles")).first()[0] or 0) // (4 * BLOCK_SHINGLES)))
+    tasks = max(1, -(-(members.agg(F.sum("n_shingles")).first()[0] or 0) // BLOCK_SHINGLES))
     dealt = members.join(blocks, "region").withColumn("side", F.pmod(F.xxhash64("set_id"), F.col("blocks")).cast("int"))
     partner = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("partner")
     task = F.when(F.col("blocks") == 1, F.concat(F.lit("s"), F.pmod(F.xxhash64("region"), F.lit(tasks)))).otherwise(
         F.concat_ws(":", "region", F.least("side", "partner"), F.greatest("side", "partner"))
     )
     wanted = dealt.select("set_id", "region", "side", "row", "blocks", partner).select(
-        F.col("row.doc_id").alias("doc_id"), F.col("row.text_key").alias("text_key"), "set_id", "region", "side", task.alias("task")
+        F.col("row.doc_id").alias("doc_id"), F.col("row.text_key").alias("text_key"), "set_id", "region", task.alias("task")
     )
     texts = docs.select(F.col("doc_id").cast("long").alias("d"), text_key().alias("k"), "text")
+    texts = likely_in(texts, row_key("d", "k"), members, row_key("row.doc_id", "row.text_key"))
     found = wanted.join(texts, F.col("doc_id").eqNullSafe(F.col("d")) & (F.col("text_key") == F.col("k")))
-    links = _region_links(found.select("task", "region", "side", "set_id", "text"), width, percent)
+    links = _region_links(found.select("task", "region", "set_id", "text"), width, percent)
     roots = connected_components(links).select(F.col("node").alias("set_id"), "root")
     joined = sets.select("set_id", "doc_id").join(roots, "set_id", "left").withColumn("root", F.coalesce("root", "set_id"))
     smallest = joined.groupBy("root").agg(F.min("doc_id").alias("component_id"))
@@ -209,11 +179,15 @@ def drop_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) ->
 
     Of repeated rows of that document one stays. Documents without words all stay.
     """
-    found = near_duplicates(docs, width, percent).where("kept").select(
-        F.col("doc_id").alias("__doc"), F.col("text_key").alias("__key"), (F.col("n_shingles") > 0).alias("__worded")
+    found = near_duplicates(docs, width, percent).groupBy("doc_id", "text_key").agg(
+        F.any_value("kept").alias("__kept"), (F.count("*") > F.when(F.any_value("n_shingles") > 0, 1)).alias("__again")
     )
-    chosen = found.distinct()
+    touched = saved(found.where("not __kept or __again"), "dropped_rows").withColumnsRenamed({"doc_id": "__doc", "text_key": "__key"})
+    names = [F.col(f"`{c}`") for c in docs.columns]
     keyed = docs.withColumn("__text", text_key())
-    rows = keyed.join(chosen, keyed["doc_id"].eqNullSafe(F.col("__doc")) & (F.col("__text") == F.col("__key")))
+    keyed = marked_likely(keyed, row_key("doc_id", "__text"), touched, row_key("__doc", "__key"), "__likely")
+    same = F.col("doc_id").eqNullSafe(F.col("__doc")) & (F.col("__text") == F.col("__key"))
+    asked = keyed.where("__likely").join(touched, same, "left").where("coalesce(__kept, true)")
     own = Window.partitionBy("doc_id", "__text").orderBy(F.lit(0))
-    return rows.withColumn("__copy", F.row_number().over(own)).where("__copy = 1 or not __worded").select(*docs.columns)
+    once = asked.where("__again").withColumn("__copy", F.row_number().over(own)).where("__copy = 1")
+    return keyed.where("not __likely").select(*names).unionByName(asked.where("__again is null or not __again").select(*names)).unionByName(once.select(*names))

@@ -36,3 +36,27 @@ def saved(df: DataFrame, label: str) -> DataFrame:
 def text_key(text: str | Column = "text") -> Column:
     """Tells texts of rows with one doc_id apart, so results find the row they belong to."""
     return F.xxhash64(text)
+
+
+def marked_likely(df: DataFrame, key: Column, wanted: DataFrame, wanted_key: Column, name: str) -> DataFrame:
+    """Add a boolean `name`: true for all rows whose key is among those of `wanted`, and for few others.
+
+    A Bloom filter of fixed size (2**24 bits) goes to every task, so rows that a later join would drop, or let pass
+    unchanged, are not shuffled for it. With very many wanted keys more rows are marked, but none is missed.
+    """
+    words = wanted.select(F.xxhash64(wanted_key).alias("h")).groupBy(F.expr("shiftrightunsigned(h, 46)").alias("__word"))
+    words = words.agg(F.bit_or(F.expr("shiftleft(1L, int(h & 63))")).alias("__bits"))
+    asked = df.withColumn("__hash", F.xxhash64(key))
+    found = asked.join(F.broadcast(words), F.expr("shiftrightunsigned(__hash, 46)") == F.col("__word"), "left")
+    mark = F.expr("coalesce(getbit(__bits, int(__hash & 63)) = 1, false)")
+    return found.select(*(F.col(f"`{c}`") for c in df.columns), mark.alias(name))
+
+
+def likely_in(df: DataFrame, key: Column, wanted: DataFrame, wanted_key: Column) -> DataFrame:
+    """The rows of `df` whose key is among those of `wanted`, and few others; see `marked_likely`."""
+    return marked_likely(df, key, wanted, wanted_key, "__likely").where("__likely").drop("__likely")
+
+
+def row_key(doc_id: str = "doc_id", text_key_: str | Column = "text_key") -> Column:
+    """One value for a row's doc_id, which may be null, and text_key."""
+    return F.struct(F.coalesce(F.col(doc_id).cast("long"), F.lit(-1)), text_key_)

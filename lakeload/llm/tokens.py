@@ -15,7 +15,8 @@ from tokenizers import Tokenizer
 from lakeload.llm import textbytes as tb
 
 _SPACE, _LETTER, _DIGIT, _MARK, _OTHER = range(5)
-_REMEMBERED = 2_000_000
+#: Memory for the ids of known words, about, and what one word takes besides its ids.
+REMEMBERED_BYTES, _WORD_BYTES = 48 << 20, 130
 
 
 def _classes() -> np.ndarray:
@@ -38,7 +39,7 @@ def _byte_characters() -> dict[int, str]:
 class WordTokenizer:
     """Ids of whole texts by a word-splitting tokenizer file.
 
-    Remembers the ids of words seen before, and starts afresh when it knows too many.
+    Remembers the ids of words seen before, and starts afresh when they take more than REMEMBERED_BYTES.
     """
 
     def __init__(self, path: str) -> None:
@@ -47,6 +48,7 @@ class WordTokenizer:
         self._values = tb.byte_values(fold_case=True)
         self._characters = _byte_characters()
         self._known: dict[int, bytes] = {}
+        self._held = 0
 
     def _pieces(self, block: tb.Block) -> tuple[tb.Words, np.ndarray]:
         """Runs of one kind; a word that holds a byte of kind `other` stays whole."""
@@ -82,13 +84,15 @@ class WordTokenizer:
         for block in tb.blocks(texts):
             words, kinds = self._pieces(block)
             hashes, place, inverse = np.unique(tb.word_hashes(block, words, self._values), return_index=True, return_inverse=True)
-            if len(self._known) > _REMEMBERED:
+            if self._held > REMEMBERED_BYTES:
                 self._known.clear()
+                self._held = 0
             known, parts = self._known, []
             for h, i in zip(hashes.tolist(), place.tolist(), strict=True):
                 ids = known.get(h)
                 if ids is None:
                     ids = known[h] = self._ids(block.data[words.start[i] : words.stop[i]].tobytes(), kinds[i])
+                    self._held += _WORD_BYTES + len(ids)
                 parts.append(ids)
             size = np.array([len(p) // 4 for p in parts], np.int64)
             table = np.frombuffer(b"".join(parts), "<u4")
