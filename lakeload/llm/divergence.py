@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakeload.llm import textbytes as tb
-from lakeload.llm.storage import saved
+from lakeload.llm.storage import discard, saved
 
 #: What a term is made of: ASCII letters and all characters beyond ASCII.
 TERM = r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+"
@@ -24,6 +24,8 @@ LEAST_DOCS = 3
 ONE = 1_000_000_000
 #: Rows of term counts that one task compares between sources, about.
 SLICE_ROWS = 1 << 20
+#: Blocks of documents, and rows of term places, that one task counts at a time, about.
+BLOCKS_AT_ONCE, ROWS_AT_ONCE = 64, 1 << 18
 
 _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 _SPACE = tb.is_space()
@@ -34,8 +36,8 @@ _COUNTS = "lang string, source string, term string, documents long, occurrences
 def chunk_places(docs: DataFrame) -> DataFrame:
     """Where each chunk stands, block by block: block, chunk, documents (that hold it) and places.
 
-    `places` holds the number within the block, in two bytes, of the document of every occurrence. Rows without
-    a chunk name the documents of each lang and source in the block instead.
+    Documents are numbered within a block, those of one lang and source in a row. `places` holds the number, in two bytes, of
+    the document of every occurrence. Rows without a chunk tell the numbers of each lang and source: `documents` from the one in `places`.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -50,6 +52,11 @@ def chunk_places(docs: DataFrame) -> DataFrame:
 
 
 def _block(number: int, batch: pa.RecordBatch) -> pa.RecordBatch:
+    codes, groups = _codes(pa.StructArray.from_arrays([batch.column("lang"), batch.column("source")], ["lang", "source"]))
+    by_group = np.argsort(codes, kind="stable")
+    number_of = np.empty(len(codes), np.int64)
+    number_of[by_group] = np.arange(len(codes))
+    first = np.searchsorted(codes[by_group], np.arange(len(groups)))
     hashes, rows, firsts, spelled = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)], []
     for block in tb.blocks(batch.column("text")):
         words = tb.find_words(block, _SPACE)
@@ -59,19 +66,16 @@ def _block(number: int, batch: pa.RecordBatch) -> pa.RecordBatch:
         distinct, at = np.unique(own, return_index=True)
         firsts.append(distinct)
         spelled.append(_cut(block.data, words.start[at], words.stop[at]))
-    chunk, doc = np.concatenate(hashes), np.concatenate(rows)
-    order = np.argsort(chunk, kind="stable")
+    chunk, doc = np.concatenate(hashes), number_of[np.concatenate(rows)]
+    order = np.lexsort((doc, chunk))
     chunk, doc = chunk[order], doc[order]
     new = _changes(chunk)
     held = np.add.reduceat(_changed(chunk, doc), new) if len(new) else new
     _, at = np.unique(np.concatenate(firsts), return_index=True)
     names = pa.concat_arrays(spelled).take(pa.array(at)) if spelled else pa.array([], pa.string())
 
-    group = pa.StructArray.from_arrays([batch.column("lang"), batch.column("source")], ["lang", "source"])
-    codes, groups = _codes(group)
-    by_group = np.argsort(codes, kind="stable")
     n, m = len(groups), len(new)
-    places = _packed(np.concatenate([by_group, doc]), np.concatenate([np.searchsorted(codes[by_group], np.arange(n)), batch.num_rows + new]))
+    places = _packed(np.concatenate([first, doc]), np.arange(n).tolist() + (n + new).tolist())
     blank = pa.nulls(m, pa.string())
     return pa.RecordBatch.from_arrays(
         [
@@ -79,7 +83,7 @@ def _block(number: int, batch: pa.RecordBatch) -> pa.RecordBatch:
             pa.concat_arrays([groups.field("lang"), blank]),
             pa.concat_arrays([groups.field("source"), blank]),
             pa.concat_arrays([pa.nulls(n, pa.string()), names]),
-            pa.array(np.concatenate([np.zeros(n, np.int64), held]).astype(np.int32)),
+            pa.array(np.concatenate([np.bincount(codes, minlength=n), held]).astype(np.int32)),
             places,
         ],
         names=["block", "lang", "source", "chunk", "documents", "places"],
@@ -106,7 +110,7 @@ def _cut(data: np.ndarray, start: np.ndarray, stop: np.ndarray) -> pa.StringArra
     return pa.StringArray.from_buffers(len(start), pa.py_buffer(end.astype(np.int32)), pa.py_buffer(taken))
 
 
-def _packed(docs: np.ndarray, begin: np.ndarray) -> pa.Array:
+def _packed(docs: np.ndarray, begin: list[int]) -> pa.Array:
     """Runs of document numbers as binary values of two bytes each."""
     offsets = np.append(begin, len(docs)).astype(np.int32) * 2
     return pa.Array.from_buffers(pa.binary(), len(begin), [None, pa.py_buffer(offsets), pa.py_buffer(docs.astype("<u2"))])
@@ -122,38 +126,36 @@ def _codes(values: pa.StructArray) -> tuple[np.ndarray, pa.StructArray]:
     return code, values.take(pa.array(at))
 
 
-def _block_terms(table: pa.Table) -> pa.Table:
-    """Documents and occurrences per lang, source and term of one block. Rows: lang, source, terms, places."""
-    table = table.combine_chunks()
-    places, terms = table["places"].combine_chunks(), table["terms"].combine_chunks()
-    head = terms.is_null().to_numpy(zero_copy_only=False)
-    size = np.diff(np.frombuffer(places.buffers()[1], np.int32)[places.offset : places.offset + len(places) + 1]) // 2
-    begin = np.cumsum(size) - size
-    docs = np.frombuffer(b"".join(places.to_pylist()), "<u2").astype(np.int64)
-    groups = np.flatnonzero(head)
-    group_of = np.zeros(int(docs.max(initial=0)) + 1, np.int64)
-    for i, row in enumerate(groups):
-        group_of[docs[begin[row] : begin[row] + size[row]]] = i
-    rank = np.empty(len(group_of), np.int64)
-    ordered = np.argsort(group_of, kind="stable")
-    rank[ordered] = np.arange(len(ordered))
-
-    coded = terms.flatten().dictionary_encode()
-    row = np.repeat(np.arange(len(terms)), terms.value_lengths().fill_null(0).to_numpy())
-    count = size[row]
-    end = np.cumsum(count)
-    place = np.arange(end[-1] if len(end) else 0) + np.repeat(begin[row] - (end - count), count)
-    key = np.sort(np.repeat(coded.indices.to_numpy().astype(np.int64), count) * len(rank) + rank[docs[place]])
-    term, doc = np.divmod(key, len(rank))
-    group = group_of[ordered[doc]]
-    new = np.flatnonzero(_changed(term, group)) if len(key) else np.zeros(0, np.int64)
+def _slice_counts(rows: pa.Table, heads: pa.Table) -> pa.Table:
+    """Documents and occurrences per lang, source and term. Rows: block, term, places; heads: block, lang, source, documents, places."""
+    blocks = np.unique(heads["block"].to_numpy())
+    places = rows["places"].combine_chunks()
+    size = np.diff(np.frombuffer(places.buffers()[1], np.int32)[places.offset : places.offset + len(places) + 1]) // 2 if len(rows) else np.zeros(0, int)
+    doc = np.frombuffer(b"".join(places.to_pylist()), "<u2") + np.repeat(np.searchsorted(blocks, rows["block"].to_numpy()) << 16, size)
+
+    # Number the documents of all blocks anew, so that those of one lang and source follow each other.
+    begin = np.frombuffer(b"".join(heads["places"].to_pylist()), "<u2") + (np.searchsorted(blocks, heads["block"].to_numpy()) << 16)
+    code, groups = _codes(pa.StructArray.from_arrays([heads[c].combine_chunks() for c in ("lang", "source")], ["lang", "source"]))
+    order = np.argsort(code, kind="stable")
+    end = np.cumsum(heads["documents"].to_numpy()[order].astype(np.int64))
+    start = np.empty(len(code), np.int64)
+    start[order] = np.concatenate([[0], end[:-1]])
+    by_place = np.argsort(begin)
+    head = by_place[np.searchsorted(begin[by_place], doc, "right") - 1]
+    number = start[head] + doc - begin[head]
+
+    term = rows["term"].combine_chunks().dictionary_encode()
+    key = np.sort(np.repeat(term.indices.to_numpy().astype(np.int64), size) * end[-1] + number)
+    named, number = np.divmod(key, end[-1])
+    group = code[order][np.searchsorted(end, number, "right")]
+    new = np.flatnonzero(_changed(named, group)) if len(key) else np.zeros(0, np.int64)
     documents = np.add.reduceat(_changed(key), new) if len(new) else new
-    at = pa.array(groups[group[new]])
+    at = groups.take(pa.array(group[new]))
     return pa.table(
         {
-            "lang": table["lang"].take(at),
-            "source": table["source"].take(at),
-            "term": coded.dictionary.take(pa.array(term[new])),
+            "lang": at.field("lang"),
+            "source": at.field("source"),
+            "term": term.dictionary.take(pa.array(named[new])),
             "documents": pa.array(documents, pa.int64()),
             "occurrences": pa.array(np.diff(np.append(new, len(key))), pa.int64()),
         }
@@ -167,21 +169,29 @@ def term_counts(docs: DataFrame, least_docs: int = LEAST_DOCS) -> tuple[DataFram
     lang, source, term, documents and occurrences, for sources that have the term; and lang and source of every row.
     """
     places = saved(chunk_places(docs), "chunk_places")
-    groups = places.where("chunk is null").select("lang", "source").distinct()
+    heads = saved(places.where("chunk is null").drop("chunk"), "chunk_heads")
+    uses = places.where("chunk is not null").select("block", "chunk", "places")
     chunks = places.where("chunk is not null").groupBy("chunk").agg(F.sum("documents").alias("documents"))
     terms = F.regexp_extract_all(F.translate("chunk", _UPPER, _UPPER.lower()), F.lit(TERM), F.lit(0))
     split = saved(chunks.select("chunk", "documents", terms.alias("terms")).where(F.size("terms") > 0), "chunks")
     common = split.select(F.explode(F.array_distinct("terms")).alias("term"), "documents").groupBy("term").agg(F.sum("documents").alias("most"))
     held = split.select("chunk", F.explode("terms").alias("term")).join(common.where(F.col("most") >= least_docs), "term")
-    wanted = held.groupBy("chunk").agg(F.collect_list("term").alias("terms"))
-    joined = places.where("chunk is not null").join(wanted, "chunk").select("block", "lang", "source", "terms", "places")
-    heads = places.where("chunk is null").select("block", "lang", "source", F.lit(None).cast("array<string>").alias("terms"), "places")
-    found = joined.unionByName(heads).groupBy("block").applyInArrow(lambda t: _block_terms(t.drop(["block"])), _COUNTS)
-    counts = saved(
-        found.groupBy("lang", "source", "term").agg(F.sum("documents").alias("documents"), F.sum("occurrences").alias("occurrences")), "term_counts"
-    )
+    found = saved(uses.join(held.select("chunk", "term"), "chunk").select("block", "term", "places"), "term_places")
+    discard(places)
+    discard(split)
+
+    # A task counts a slice of the terms over a number of blocks, so a term costs it a bounded number of rows.
+    groups = max(1, -(-heads.select("block").distinct().count() // BLOCKS_AT_ONCE))
+    slices = max(1, -(-found.count() // (groups * ROWS_AT_ONCE)))
+    part = F.pmod(F.xxhash64("block"), F.lit(groups)).alias("part")
+    sliced = found.select(part, F.pmod(F.xxhash64("term"), F.lit(slices)).alias("slice"), "block", "term", "places")
+    every = heads.select(part, F.explode(F.sequence(F.lit(0).cast("long"), F.lit(slices - 1).cast("long"))).alias("slice"), *heads.columns)
+    counted = sliced.groupBy("part", "slice").cogroup(every.groupBy("part", "slice")).applyInArrow(_slice_counts, _COUNTS)
+    counts = counted.groupBy("lang", "source", "term").agg(F.sum("documents").alias("documents"), F.sum("occurrences").alias("occurrences"))
+    counts = saved(counts, "term_counts")
+    discard(found)
     kept = counts.groupBy("lang", "term").agg(F.sum("documents").alias("d")).where(F.col("d") >= least_docs).drop("d")
-    return saved(counts.join(kept, ["lang", "term"]).select(*counts.columns), "kept_terms"), groups
+    return saved(counts.join(kept, ["lang", "term"]).select(*counts.columns), "kept_terms"), heads.select("lang", "source").distinct()
 
 
 def _share(count: str, total: str, terms: str) -> Column:

@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import weakref
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakeload.session import run_folder
 
+#: Folders of the tables that this process wrote, by the identity of their frames.
+_written: dict[int, tuple[weakref.ref, str]] = {}
 _DROP_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -30,7 +34,16 @@ def saved(df: DataFrame, label: str) -> DataFrame:
             spark.conf.unset(_DROP_SHUFFLES)
         else:
             spark.conf.set(_DROP_SHUFFLES, before)
-    return spark.read.schema(df.schema).parquet(path)
+    table = spark.read.schema(df.schema).parquet(path)
+    _written[id(table)] = weakref.ref(table, lambda _, key=id(table): _written.pop(key, None)), path
+    return table
+
+
+def discard(table: DataFrame) -> None:
+    """Delete the files of a table that `saved` returned in this run, once nothing will read it again."""
+    _, path = _written.pop(id(table))
+    folder = table.sparkSession._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(table.sparkSession._jsc.hadoopConfiguration()).delete(folder, True)
 
 
 def text_key(text: str | Column = "text") -> Column:
