@@ -1,8 +1,8 @@
 """How the word use of each source differs from that of others in the same language.
 
 Texts are counted by white-space chunks ("Hello," or "well-known"). Each distinct chunk of the whole table is split into terms
-once, and its terms are joined back to the places of the chunk. Chunks whose terms cannot be common enough are left
-out before that join.
+once, and its terms are joined back to the places of the chunk, by a 64-bit hash. Chunks whose terms cannot be common enough are
+left out before that join.
 """
 
 from __future__ import annotations
@@ -170,13 +170,13 @@ def term_counts(docs: DataFrame, least_docs: int = LEAST_DOCS) -> tuple[DataFram
     """
     places = saved(chunk_places(docs), "chunk_places")
     heads = saved(places.where("chunk is null").drop("chunk"), "chunk_heads")
-    uses = places.where("chunk is not null").select("block", "chunk", "places")
+    uses = places.where("chunk is not null").select("block", F.xxhash64("chunk").alias("chunk_id"), "places")
     chunks = places.where("chunk is not null").groupBy("chunk").agg(F.sum("documents").alias("documents"))
     terms = F.regexp_extract_all(F.translate("chunk", _UPPER, _UPPER.lower()), F.lit(TERM), F.lit(0))
     split = saved(chunks.select("chunk", "documents", terms.alias("terms")).where(F.size("terms") > 0), "chunks")
     common = split.select(F.explode(F.array_distinct("terms")).alias("term"), "documents").groupBy("term").agg(F.sum("documents").alias("most"))
-    held = split.select("chunk", F.explode("terms").alias("term")).join(common.where(F.col("most") >= least_docs), "term")
-    found = saved(uses.join(held.select("chunk", "term"), "chunk").select("block", "term", "places"), "term_places")
+    held = split.select(F.xxhash64("chunk").alias("chunk_id"), F.explode("terms").alias("term")).join(common.where(F.col("most") >= least_docs), "term")
+    found = saved(uses.join(held.select("chunk_id", "term"), "chunk_id").select("block", "term", "places"), "term_places")
     discard(places)
     discard(split)
 
