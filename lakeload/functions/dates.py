@@ -15,8 +15,3 @@ MONTH_NAMES = (
 def utc_date(ts: Column) -> Column:
     """The UTC calendar date of a timestamp."""
     return F.to_date(F.convert_timezone(F.current_timezone(), F.lit("UTC"), ts.cast("timestamp_ntz")))
-
-
-def midnight_utc(day: Column) -> Column:
-    """00:00:00 UTC of a date as a timestamp."""
-    return F.make_timestamp(F.year(day), F.month(day), F.dayofmonth(day), F.lit(0), F.lit(0), F.lit(0), F.lit("UTC"))

@@ -14,6 +14,7 @@ from lakeload.functions.audit import RunClock
 from lakeload.jobs.common import MEMBER, PRICE, SHIPMENT, Feed, new_store
 from lakeload.operators.cleaning import clean_batch
 from lakeload.operators.strategies import insert_only_initial, scd2_initial, upsert_initial
+from lakeload.plans.bucketed import fold_into_buckets
 from lakeload.plans.fold import LoadCounts, batch_dates, fold_batches
 from lakeload.plans.spec import LoadSpec
 from lakeload.sinks.tables import TableStore
@@ -108,3 +109,19 @@ def upsert_legacy_rules(spark: SparkSession, folder: str) -> DataFrame:
 def insert_only_fold_batches(spark: SparkSession, folder: str) -> DataFrame:
     """Shipment table after appending each batch's unseen keys."""
     return _folded(spark, folder, SHIPMENT)
+
+
+def bucketed_silver_merge(spark: SparkSession, folder: str, buckets: int = 16) -> DataFrame:
+    """Member history and store prices, each folded into a silver table stored in buckets by key.
+
+    Returns the rows of both tables, with ``bronze_table`` telling them apart. A merge moves only its batch, and
+    buckets in which it changes nothing keep their files.
+    """
+    tables = []
+    for feed in (MEMBER, PRICE):
+        batches = feed.batches(spark, folder)
+        days = [(d, batches.where(F.col("batch_date") == F.lit(d))) for d in batch_dates(batches)]
+        table, _ = fold_into_buckets(new_store(spark, f"bucketed-{feed.name}"), feed.spec(batches), days, buckets)
+        tables.append(table.read().select(F.lit(feed.name).alias("bronze_table"), "*"))
+    both = tables[0].unionByName(tables[1], allowMissingColumns=True)
+    return both.select(*[c for c in both.columns if c != "JobrunID"], "JobrunID")

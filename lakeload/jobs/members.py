@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 
 from lakeload.functions.columns import col
 from lakeload.functions.dates import utc_date
-from lakeload.jobs.common import MEMBER, SHIPMENT, new_store, source
+from lakeload.jobs.common import FEEDS, MEMBER, SHIPMENT, new_store, source
 from lakeload.operators import history as H
 from lakeload.operators.churn import changed_column_names, classify_batches, keyed_changes
-from lakeload.operators.cleaning import split_batch
+from lakeload.operators.cleaning import split_delivered
 from lakeload.plans.fold import batch_dates, fold_batches
 from lakeload.plans.spec import LoadSpec
 
@@ -133,12 +133,17 @@ def shipment_member_point_in_time(spark: SparkSession, folder: str) -> DataFrame
 def member_batch_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """Member batch rows that cannot load (NULL key, conflicting repeats), with reason.
 
-    Rows are told apart on all columns, the source file included, so the same
-    member row sent in two files of one batch is reported as a conflict.
+    The batches of all daily feeds are split in the same way, and both parts of each written: the loadable rows to
+    ``<feed>_loadable``, the others to ``<feed>_set_aside``.
     """
-    batches = MEMBER.batches(spark, folder)
-    split = split_batch(batches, ["batch_date", *MEMBER.keys], batches.columns)
-    return split.quarantine.select(*[col(c) for c in batches.columns], "reason")
+    store = new_store(spark, "batch-quarantine")
+    for feed in FEEDS:
+        batches = feed.batches(spark, folder)
+        loadable, set_aside = split_delivered(batches, feed.keys, feed.business(batches))
+        store.replace(store.bronze_table(f"{feed.name}_loadable"), loadable)
+        store.replace(store.bronze_table(f"{feed.name}_set_aside"), set_aside)
+    found = store.read(store.bronze_table(f"{MEMBER.name}_set_aside"))
+    return found.select(*[col(c) for c in MEMBER.batches(spark, folder).columns], "reason")
 
 
 def legacy_history_resume(spark: SparkSession, folder: str) -> DataFrame:

@@ -4,7 +4,7 @@ Spark's CSV writer cannot tell a NULL from an empty string once every field is
 quoted, and does not quote text with leading or trailing spaces, which the
 dialect then trims. So each row is formatted as one CSV line with built-in
 expressions: text always quoted with doubled inner quotes, NULL as an empty
-unquoted field, timestamps to the microsecond with their offset, nested values as
+unquoted field, timestamps to the microsecond in UTC, nested values as
 JSON. Lines go out through the text writer; the first line of every output file
 is the header, chosen by each row's position within its partition, so no shuffle
 is added.
@@ -26,14 +26,21 @@ def _quoted(text: Column) -> Column:
     return F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
 
 
+def _utc_wall_clock(instant: Column) -> Column:
+    """The instant in UTC as text, without going through the session's time zone."""
+    seconds = F.unix_micros(instant).cast("decimal(20,0)") / 1_000_000
+    start = F.lit("1970-01-01 00:00:00").cast(T.TimestampNTZType())
+    return (start + F.make_dt_interval(secs=seconds.cast("decimal(18,6)"))).cast(T.StringType())
+
+
 def _field(name: str, dtype: T.DataType) -> Column:
     c = col(name)
     if isinstance(dtype, T.StringType):
         text = _quoted(c)
     elif isinstance(dtype, T.TimestampType):
-        text = F.date_format(c, "yyyy-MM-dd HH:mm:ss.SSSSSSXXX")  # the offset tells a repeated autumn hour apart
+        text = F.concat(_utc_wall_clock(c), F.lit("Z"))
     elif isinstance(dtype, T.TimestampNTZType):
-        text = F.date_format(c, "yyyy-MM-dd HH:mm:ss.SSSSSS")
+        text = c.cast(T.StringType())
     elif isinstance(dtype, (T.ArrayType, T.MapType, T.StructType)):
         text = _quoted(F.to_json(c))
     elif isinstance(dtype, T.BinaryType):
