@@ -48,21 +48,30 @@ def load_clean_batch(
     *,
     null_safe: bool = True,
     match_history: bool = False,
+    again: bool = False,
+    before: DataFrame | None = None,
 ) -> LoadCounts:
-    """Merge or append one clean batch into the spec's silver table and write it."""
+    """Merge or append one clean batch into the spec's silver table and write it.
+
+    With ``again``, what an earlier run of this date did is replaced: the batch is merged into ``before``, the table as it was
+    then (None if there was none).
+    """
     name = store.qualify_target(spec.silver_name)
-    target = store.read(name) if store.exists(name) else None
+    target = before if again else store.read(name) if store.exists(name) else None
     obs = Observation(f"load_{spec.bronze_table}_{clock.run_id}_{unique_suffix()}")
     if spec.strategy == "insert_only":
-        if target is not None and any(c not in target.columns for c in clean.columns):
+        if not again and target is not None and any(c not in target.columns for c in clean.columns):
             store.add_columns(name, clean.schema)
             target = store.read(name)
         rows = insert_only(target, clean, spec.keys, clock)
         rows = rows.observe(obs, F.count(F.lit(1)).alias("inserted"))
-        before = 0 if target is None else target.count()
-        store.append(name, rows)
+        held = 0 if target is None else target.count()
+        if again:
+            store.replace(name, rows if target is None else target.unionByName(rows, allowMissingColumns=True))
+        else:
+            store.append(name, rows)
         inserted = int(obs.get["inserted"])
-        return LoadCounts(clock.run_date, inserted, 0, before + inserted)
+        return LoadCounts(clock.run_date, inserted, 0, held + inserted)
     if spec.strategy == "scd2":
         result = scd2(target, clean, spec.keys, clock, null_safe=null_safe, match_history=match_history)
         updated_kind = CLOSED
