@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from lakeload.functions.columns import all_present, col
 from lakeload.functions.fingerprint import row_fingerprint
 from lakeload.functions.keys import glued_key, key_text
-from lakeload.jobs.common import FEEDS, MEMBER, PRICE, SHIPMENT, Feed, source
+from lakeload.jobs.common import FEEDS, MEMBER, PRICE, SHIPMENT, Feed, new_store, source
 from lakeload.operators.churn import churn_counts, keyed_changes
 from lakeload.operators.gates import enforce, key_report
 from lakeload.plans.fold import batch_dates
+from lakeload.plans.key_summaries import distinct_keys_by_range, store_key_summaries
 from lakeload.sinks.tables import TableStore
 
 COMPARE_WITH = {"scd2": "latest", "upsert": "latest", "insert_only": "first"}
@@ -96,6 +97,17 @@ def approx_distinct_keys(spark: SparkSession, folder: str, rsd: float = 0.01) ->
     return _stack(frames)
 
 
+def distinct_keys_any_range(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct non-NULL key tuples of each feed, for every range of its batch dates.
+
+    Each batch is read once, for a summary of fixed size; the ranges are answered from the stored summaries.
+    """
+    store = new_store(spark, "key-summaries")
+    for feed in FEEDS:
+        store_key_summaries(store, feed.name, feed.batches(spark, folder), feed.keys)
+    return distinct_keys_by_range(store)
+
+
 def merge_key_collisions(spark: SparkSession, folder: str) -> DataFrame:
     """(store_id, sku_code) pairs whose separator-less glued key is not unique."""
     pairs = (
