@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from lakeload.functions.audit import RunClock
 from lakeload.functions.columns import col
+from lakeload.functions.widening import common_type, with_types
 from lakeload.operators.cleaning import clean_batch
 from lakeload.operators.gates import schema_report
 from lakeload.operators.strategies import CLOSED, INSERTED, OPENED, UPDATED, insert_only, scd2, upsert
@@ -147,3 +148,24 @@ def fold_fitting_batches(
                 continue
         load_clean_batch(store, spec, clean_batch(batch, spec.keys), RunClock.at_date(day))
     return faults
+
+
+def fold_widening_batches(
+    store: TableStore, spec: LoadSpec, batches: Iterable[tuple[dt.date, DataFrame]]
+) -> list[LoadCounts]:
+    """As ``fold_batches``, but a column's type may differ from batch to batch.
+
+    The table takes the wider type (``common_type``) before the merge that needs it and never goes back. Values are compared
+    after widening, so a new type alone changes no row. A value that the wider type can't hold exactly stops the load.
+    """
+    name = store.qualify_target(spec.silver_name)
+    counts = []
+    for day, batch in sorted(batches, key=lambda x: x[0]):
+        types = {}
+        if store.exists(name):
+            held = {f.name: f.dataType for f in store.read(name).schema.fields}
+            types = {f.name: common_type(held[f.name], f.dataType) for f in batch.schema.fields if f.name in held}
+            store.widen(name, types)
+        clean = clean_batch(with_types(batch, types), spec.keys, list(spec.business or batch.columns))
+        counts.append(load_clean_batch(store, spec, clean, RunClock.at_date(day)))
+    return counts

@@ -10,12 +10,18 @@ Old folders are left for the caller's retention policy.
 
 from __future__ import annotations
 
+import json
 import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lakeload.functions.columns import col, q
+from lakeload.functions.widening import with_types
+
+#: Table property that holds the columns whose type is wider than in the table's files.
+_WIDENED = "lakeload.widened"
 
 
 def _split(name: str) -> tuple[str, str]:
@@ -73,10 +79,46 @@ class TableStore:
 
     # -- catalog ---------------------------------------------------------------
     def exists(self, name: str) -> bool:
-        return bool(self.spark.catalog.tableExists(name))
+        if self.spark.catalog.tableExists(name):
+            return True
+        if not self.spark.catalog.tableExists(f"{name}__retyped"):
+            return False
+        self._take_name(name)  # an earlier run died between the two steps of `_retype`
+        return True
 
     def read(self, name: str) -> DataFrame:
-        return self.spark.table(name)
+        """The table's rows; columns that were widened since their files were written are cast."""
+        types = self._widened(name)
+        return with_types(self.spark.table(name), types) if types else self.spark.table(name)
+
+    # -- column types ----------------------------------------------------------
+    def _widened(self, name: str) -> dict[str, T.DataType]:
+        held = [r["value"] for r in self.spark.sql(f"SHOW TBLPROPERTIES {_ident(name)}").collect() if r["key"] == _WIDENED]
+        return {f.name: f.dataType for h in held for f in T.StructType.fromJson(json.loads(bytes.fromhex(h))).fields}
+
+    def widen(self, name: str, types: dict[str, T.DataType]) -> None:
+        """Give columns of ``name`` wider types. No file is rewritten: ``read`` casts until the next write."""
+        have = {f.name: f.dataType.simpleString() for f in self.read(name).schema.fields}
+        wider = {c: t for c, t in types.items() if have[c] != t.simpleString()}
+        if wider:
+            fields = [T.StructField(c, t) for c, t in (self._widened(name) | wider).items()]
+            # In hex, since Spark hides property values that hold words such as "token".
+            value = T.StructType(fields).json().encode().hex()
+            self.spark.sql(f"ALTER TABLE {_ident(name)} SET TBLPROPERTIES ('{_WIDENED}' = '{value}')")
+
+    def _take_name(self, name: str) -> None:
+        self.spark.sql(f"ALTER TABLE {_ident(name + '__retyped')} RENAME TO {_ident(name)}")
+
+    def _retype(self, name: str, schema: T.StructType, folder: str) -> None:
+        """Point ``name`` to ``folder`` with new column types, which Spark can't alter in place.
+
+        The new table exists before the old one goes, and ``exists`` finishes the renaming if this run can't. No files are dropped.
+        """
+        columns = ", ".join(f"{q(f.name)} {f.dataType.simpleString()}" for f in schema.fields)
+        self.spark.sql(f"DROP TABLE IF EXISTS {_ident(name + '__retyped')}")
+        self.spark.sql(f"CREATE TABLE {_ident(name + '__retyped')} ({columns}) USING parquet LOCATION '{folder}'")
+        self.spark.sql(f"DROP TABLE {_ident(name)}")
+        self._take_name(name)
 
     def location(self, name: str) -> str:
         rows = self.spark.sql(f"DESCRIBE TABLE EXTENDED {_ident(name)}").collect()
@@ -103,7 +145,7 @@ class TableStore:
 
     def _sync_schema(self, name: str, schema: T.StructType) -> None:
         """Add columns the new data has and the catalog table lacks."""
-        have = {f.name: f.dataType for f in self.spark.table(name).schema.fields}
+        have = {f.name: f.dataType for f in self.read(name).schema.fields}
         extra = [f for f in schema.fields if f.name not in have]
         changed = [f.name for f in schema.fields if f.name in have and have[f.name] != f.dataType]
         if changed:
@@ -123,7 +165,10 @@ class TableStore:
         df.write.mode("errorifexists").parquet(folder)
         if self.exists(name):
             self._sync_schema(name, df.schema)
-            self.spark.sql(f"ALTER TABLE {_ident(name)} SET LOCATION '{folder}'")
+            if self._widened(name):
+                self._retype(name, self.read(name).schema, folder)
+            else:
+                self.spark.sql(f"ALTER TABLE {_ident(name)} SET LOCATION '{folder}'")
             self.spark.catalog.refreshTable(name)
         else:
             self.spark.sql(f"CREATE TABLE {_ident(name)} USING parquet LOCATION '{folder}'")
@@ -133,11 +178,14 @@ class TableStore:
         """Add the rows of ``df`` to ``name``, matching columns by name.
 
         Columns the table lacks are added first; table columns the rows lack are
-        written as NULL.
+        written as NULL. After a column was widened, the first append writes the whole table with its new types.
         """
         if not self.exists(name):
             self.replace(name, df)
             return
+        if self._widened(name):
+            self.replace(name, self.read(name).unionByName(df, allowMissingColumns=True))
+            return
         self._sync_schema(name, df.schema)
         schema = self.spark.table(name).schema
         aligned = df.select(
