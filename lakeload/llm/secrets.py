@@ -37,18 +37,22 @@ ALLOWED = (
 
 @dataclass(frozen=True)
 class CharacterClass:
-    """Characters of one kind of random string, and the bits a window of it needs a character."""
+    """Runs of one kind of random characters, and the bits a window of them needs a character."""
 
     name: str
-    characters: str
+    runs: str
     bits: float
 
 
 CLASSES = (
-    CharacterClass("hexadecimal", r"[0-9a-f]+|[0-9A-F]+", 3.0),
+    # Digits alone are a number.
+    CharacterClass("hexadecimal", r"(?=[0-9]*[a-f])[0-9a-f]+|(?=[0-9]*[A-F])[0-9A-F]+", 3.0),
     # Digits in two places at least, as a word with a year or number in it is as varied as a short key.
-    CharacterClass("letters of one case and digits", r"(?=.*[0-9][a-z]+[0-9])[a-z0-9]+|(?=.*[0-9][A-Z]+[0-9])[A-Z0-9]+", 3.5),
-    CharacterClass("base64", r"[A-Za-z0-9+/_=-]+", 3.9),
+    CharacterClass(
+        "letters of one case and digits", r"(?=[a-z0-9]*[0-9][a-z]+[0-9])[a-z0-9]+|(?=[A-Z0-9]*[0-9][A-Z]+[0-9])[A-Z0-9]+", 3.5
+    ),
+    # A capital right after a small letter, and a digit: paths and hyphenated titles are as varied, but seldom have both.
+    CharacterClass("base64", r"(?=.*[a-z][A-Z])(?=.*[0-9])[A-Za-z0-9+/_=-]+", 3.9),
 )
 
 
@@ -88,16 +92,24 @@ class SecretScanner:
 
     def __init__(self, allowed: Sequence[str] = ALLOWED, window: int = 20) -> None:
         self._allowed = re.compile("|".join(f"(?:{p})" for p in allowed)) if allowed else None
-        self._classes = [(re.compile(c.characters), c.bits) for c in CLASSES]
+        self._classes = [(re.compile(c.runs), c.bits) for c in CLASSES]
         self._window = window
 
-    def _random(self, text: str) -> tuple[int, int] | None:
+    def _random(self, text: str) -> list[tuple[int, int]]:
+        """The random parts of a string: each class is looked for in its own runs, so a name before a key hides nothing."""
         if self._allowed and self._allowed.fullmatch(text):
-            return None
+            return []
+        parts: list[tuple[int, int]] = []
         for characters, bits in self._classes:
-            if characters.fullmatch(text):
-                return random_part(text, bits, self._window)
-        return None
+            for run in characters.finditer(text):
+                if part := random_part(run.group(), bits, self._window):
+                    parts.append((run.start() + part[0], run.start() + part[1]))
+        merged: list[tuple[int, int]] = []
+        for a, b in sorted(parts):
+            if merged and a <= merged[-1][1]:
+                a, b = merged[-1][0], max(b, merged.pop()[1])
+            merged.append((a, b))
+        return merged
 
     def scan(self, texts: pa.Array) -> list[list[tuple[str, int, int]]]:
         """For each text its spans (kind, start, end), by start and then by kind; code points, end exclusive."""
@@ -112,8 +124,7 @@ class SecretScanner:
                     found.append((a + at, 1, b))
             letters = b"ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"
             for a, b in _runs(block, letters, self._window):
-                if part := self._random(block.data[a:b].tobytes().decode()):
-                    found.append((a + part[0], 3, a + part[1]))
+                found += [(a + first, 3, a + last) for first, last in self._random(block.data[a:b].tobytes().decode())]
             for a, b in zip(block.offsets[:-1].tolist(), block.offsets[1:].tolist(), strict=True):
                 text = block.data[a:b].tobytes()
                 lower = text.lower()

@@ -109,8 +109,9 @@ class ToxicityModel:
         return out
 
     def score(self, texts: pa.Array) -> np.ndarray:
-        """Probability that a text is toxic; 0 for a text without words."""
-        return 1 / (1 + np.exp(np.clip(-(self.slope * self.highest(texts) + self.intercept), -50, 700)))
+        """Probability that a text is toxic: for a text without words, 0 or, if the model knows one class only, that class's."""
+        margins = self.slope * self.highest(texts) if self.slope else np.zeros(len(texts))
+        return 1 / (1 + np.exp(np.clip(-(margins + self.intercept), -50, 700)))
 
 
 @dataclass
@@ -124,8 +125,8 @@ class _Vocabulary:
     text: np.ndarray
 
 
-def _vocabulary(texts: pa.Array, most_words: int) -> _Vocabulary:
-    """The `most_words` words that most texts hold, and the (word, text) pairs they form."""
+def _vocabulary(texts: pa.Array) -> _Vocabulary:
+    """All words of the texts, rare ones too, and the (word, text) pairs they form."""
     keys, rows = [], []
     for block in tb.blocks(texts):
         spaced, words = _words(block)
@@ -137,19 +138,13 @@ def _vocabulary(texts: pa.Array, most_words: int) -> _Vocabulary:
         new[1:] = (h[1:] != h[:-1]) | (row[1:] != row[:-1])
         keys.append(h[new])
         rows.append(row[new])
-    distinct, word, held = np.unique(np.concatenate(keys), return_inverse=True, return_counts=True)
-    text = np.concatenate(rows)
-    top = np.sort(np.argsort(-held, kind="stable")[:most_words])
-    number = np.full(len(distinct), -1)
-    number[top] = np.arange(len(top))
-    known = number[word] >= 0
-    bags: list[np.ndarray] = [np.zeros(0, np.int64)] * len(top)
-    missing = np.ones(len(top), bool)
+    distinct, word = np.unique(np.concatenate(keys), return_inverse=True)
+    bags: list[np.ndarray] = [np.zeros(0, np.int64)] * len(distinct)
+    missing = np.ones(len(distinct), bool)
     for block in tb.blocks(texts):
         spaced, words = _words(block)
         hashes = tb.word_hashes(spaced, words, VALUES)
-        at, new = np.unique(number[np.searchsorted(distinct, hashes)], return_index=True)
-        new, at = new[at >= 0], at[at >= 0]
+        at, new = np.unique(np.searchsorted(distinct, hashes), return_index=True)
         new, at = new[missing[at]], at[missing[at]]
         missing[at] = False
         buckets = _buckets(spaced)
@@ -157,12 +152,10 @@ def _vocabulary(texts: pa.Array, most_words: int) -> _Vocabulary:
             a, b = words.start[k] - 1, words.stop[k] + 1
             bags[i] = np.concatenate([_whole(hashes[k : k + 1]), *(buckets[n][a : max(a, b - n + 1)] for n in GRAMS)])
     size = np.array([len(b) for b in bags])
-    return _Vocabulary(np.concatenate(bags), np.cumsum(size) - size, size, number[word][known], text[known])
+    return _Vocabulary(np.concatenate(bags), np.cumsum(size) - size, size, word, np.concatenate(rows))
 
 
-def train(
-    texts: pa.Array, toxic: np.ndarray, passes: int = 60, rate: float = 0.05, most_words: int = 60_000, seed: int = 7
-) -> ToxicityModel:
+def train(texts: pa.Array, toxic: np.ndarray, passes: int = 60, rate: float = 0.05, seed: int = 7) -> ToxicityModel:
     """Fit on labelled texts.
 
     A toxic text says only that some word in it is toxic. So each text's label is dealt out over its
@@ -180,7 +173,7 @@ def train(
     order = np.concatenate([order[toxic[order] > 0], order[toxic[order] == 0]])  # both parts hold both classes
     scaled = order[1::4] if toxic.sum() > 40 else order
     learnt = np.setdiff1d(order, scaled) if toxic.sum() > 40 else order
-    vocabulary = _vocabulary(texts.take(pa.array(learnt)), most_words)
+    vocabulary = _vocabulary(texts.take(pa.array(learnt)))
     label = toxic[learnt][vocabulary.text]
     n_words, first, size = len(vocabulary.size), vocabulary.first, vocabulary.size
     used, grams = np.unique(vocabulary.grams, return_inverse=True)
@@ -202,8 +195,8 @@ def train(
         p = np.exp(logits - logits.max(0))
         p /= p.sum(0)
         error = p * weight.sum(0) - weight
-        back = np.repeat((linear @ error) / size, size, axis=1)
-        gradients = [np.stack([np.bincount(grams, b, len(used)) for b in back]) + DECAY * embed, mean @ error.T]
+        back = (linear @ error) / size
+        gradients = [np.stack([np.bincount(grams, np.repeat(b, size), len(used)) for b in back]) + DECAY * embed, mean @ error.T]
         for k, (values, gradient) in enumerate(zip((embed, linear), gradients, strict=True)):
             slots[2 * k] = 0.9 * slots[2 * k] + 0.1 * gradient
             slots[2 * k + 1] = 0.99 * slots[2 * k + 1] + 0.01 * gradient**2
