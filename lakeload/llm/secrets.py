@@ -51,8 +51,8 @@ CLASSES = (
     CharacterClass(
         "letters of one case and digits", r"(?=[a-z0-9]*[0-9][a-z]+[0-9])[a-z0-9]+|(?=[A-Z0-9]*[0-9][A-Z]+[0-9])[A-Z0-9]+", 3.5
     ),
-    # A capital right after a small letter, and a digit: paths and hyphenated titles are as varied, but seldom have both.
-    CharacterClass("base64", r"(?=.*[a-z][A-Z])(?=.*[0-9])[A-Za-z0-9+/_=-]+", 3.9),
+    # Small letters, capitals and digits, mixed within a word: paths and hyphenated titles are as varied, but keep them apart.
+    CharacterClass("base64", r"(?=.*[a-z])(?=.*[A-Z])(?=.*[0-9])(?=.*(?:[a-z][A-Z]|[0-9][A-Za-z]))[A-Za-z0-9+/_=-]+", 3.9),
 )
 
 

@@ -29,7 +29,7 @@ def test_most_random_keys_are_found(name, characters, length):
 
 def test_ordinary_strings_are_let_go():
     texts = [
-        "/2021/03/14/quick-brown-foxes-jump-over-lazy-dogs", "a-very-long-title-with-42-words-and-7-numbers", "snake_case_name_of_version_12_build_7",
+        "/Docs/2021/03/14/Quick-Brown-Foxes-Jump-Over", "/2021/03/14/quick-brown-foxes-jump-over-lazy-dogs", "a-very-long-title-with-42-words-and-7-numbers", "snake_case_name_of_version_12_build_7",
         "THE_QUICK_BROWN_FOX_JUMPS_OVER_13_LAZY_DOGS", "123e4567-e89b-12d3-a456-426614174000", "12345678901234567890", "",
     ]
     assert SecretScanner().scan(pa.array(texts)) == [[]] * len(texts)
