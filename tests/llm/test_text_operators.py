@@ -257,6 +257,16 @@ def test_search_in_shards_and_blocks_finds_the_same(spark, monkeypatch):
     assert sorted(search.similar_documents(docs, docs).collect()) == sorted(whole)
 
 
+def test_search_holds_the_copies_of_one_block_at_a_time(spark, monkeypatch):
+    docs = spark.createDataFrame([(i, words(i, 60, 300)) for i in range(120)], "doc_id long, text string")
+    written = []
+    monkeypatch.setattr(search, "saved", lambda df, label, write=search.saved: written.append(write(df, label)) or written[-1])
+    monkeypatch.setattr(search, "BLOCK_TERMS", 2_000)
+    monkeypatch.setattr(search, "COMMON_SCORES", 2_000)
+    found = search.similar_documents(docs, docs).count()
+    assert found == 1200 and len(written) > 3 and sum(t.count() for t in written[1:]) == found
+
+
 def test_language_on_unseen_texts(spark, sf001):
     docs = spark.read.parquet(os.path.join(sf001, "documents.parquet"))
     model = language.fit_languages(docs.where("doc_id % 4 != 2"))
