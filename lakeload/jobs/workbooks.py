@@ -28,18 +28,20 @@ REFERENCE_COLUMNS = {
 def upsert_sheets(
     store: TableStore, rows: DataFrame, specs: Sequence[LoadSpec], clock: RunClock, book_col: str = "workbook_id"
 ) -> DataFrame:
-    """Upsert each workbook's sheets into the targets of ``specs``, one workbook at a time in ascending order.
+    """Upsert each workbook's sheets into the targets of ``specs``, as if the workbooks came one by one in ascending order.
 
-    Every workbook's sheet is a batch of its own: a key that two workbooks give other values takes
-    those of the later one. Returns the rows of all targets without audit columns, led by target_table.
+    Every workbook's sheet is cleaned as a batch of its own, and a key that several workbooks hold takes the values of the last.
+    So each target is written once, however many workbooks there are. All specs must be upserts.
+    Returns the rows of all targets without audit columns, led by target_table.
     """
-    books = [r[0] for r in rows.select(book_col).distinct().orderBy(book_col).collect()]
+    if any(spec.strategy != "upsert" for spec in specs):
+        raise ValueError("workbook sheets can only be upserted")
     for spec in specs:
         columns = REFERENCE_COLUMNS[spec.bronze_table]
         sheet = typed_sheet(rows, spec.bronze_table, columns, book_col)
-        for book in books:
-            batch = sheet.where(F.col(book_col) == book).select(*columns)
-            load_clean_batch(store, spec, clean_batch(batch, spec.keys), clock)
+        clean = clean_batch(sheet, [book_col, *spec.keys], [book_col, *columns])
+        last = clean.groupBy(*spec.keys).agg(F.max_by(F.struct(*columns), book_col).alias("last")).select("last.*")
+        load_clean_batch(store, spec, last, clock)
     every = {c: t for columns in REFERENCE_COLUMNS.values() for c, t in columns.items()}
     out = None
     for spec in specs:
