@@ -16,7 +16,7 @@ from lakeload.functions.dates import utc_date
 from lakeload.jobs.common import FEEDS, MEMBER, SHIPMENT, new_store, source
 from lakeload.operators import history as H
 from lakeload.operators.churn import changed_column_names, classify_batches, keyed_changes
-from lakeload.operators.cleaning import split_delivered
+from lakeload.operators.cleaning import conflicting_keys, split_delivered
 from lakeload.plans.fold import batch_dates, fold_batches
 from lakeload.plans.spec import LoadSpec
 
@@ -139,7 +139,9 @@ def member_batch_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     store = new_store(spark, "batch-quarantine")
     for feed in FEEDS:
         batches = feed.batches(spark, folder)
-        loadable, set_aside = split_delivered(batches, feed.keys, feed.business(batches))
+        conflicts = store.bronze_table(f"{feed.name}_conflicts")
+        store.replace(conflicts, conflicting_keys(batches, feed.keys, feed.business(batches)))
+        loadable, set_aside = split_delivered(batches, feed.keys, store.read(conflicts))
         store.replace(store.bronze_table(f"{feed.name}_loadable"), loadable)
         store.replace(store.bronze_table(f"{feed.name}_set_aside"), set_aside)
     found = store.read(store.bronze_table(f"{MEMBER.name}_set_aside"))
