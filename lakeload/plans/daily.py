@@ -236,6 +236,8 @@ def run_day(
             landed = raw
         stage("archive", lambda: {"archived_rows": archive_bronze(store, f, archive_root, day)[1]})
         stage("bronze", replace_bronze)
+        if split is not None:  # bronze holds the clean rows now, so they need not be told apart again
+            clean = store.read(store.bronze_table(f.spec.bronze_table)).select(*[col(c) for c in f.business])
         stage("silver", merge)
         if split is not None:
             split.distinct.unpersist()
