@@ -11,12 +11,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lakeload.functions.columns import any_null, check_columns, col
 from lakeload.functions.compare import equal_exact
+from lakeload.functions.fingerprint import row_fingerprint
+
+_NESTED = (T.ArrayType, T.MapType, T.StructType, T.VariantType)
 
 
 class GateFailed(ValueError):
@@ -58,19 +61,30 @@ def replay_report(
     only. Rows compare on ``business`` columns, NULL equal to NULL; repeats in the
     batch count each time. ``passed`` is false when every row is already loaded,
     which includes an empty batch.
+
+    Two rows of one key are compared by a 64-bit fingerprint of their other values, which differing rows share once in
+    2^64 times. Nested values, and those whose types differ between batch and table, are compared themselves.
     """
     check_columns(batch, keys)
     payload = [c for c in business if c not in keys]
-    s = silver.select(
-        *[col(c).alias(f"__s{i}") for i, c in enumerate(business)], F.lit(True).alias("__held")
-    )
-    cond = [batch[c] == F.col(f"__s{business.index(c)}") for c in keys]
-    # Only the key joins: the payload is compared afterwards, so neither side is hashed and sorted on every column.
-    joined = batch.join(s, on=cond, how="left")
-    same = F.col("__held")
-    if payload:
-        same = same & equal_exact([batch[c] for c in payload], [F.col(f"__s{business.index(c)}") for c in payload])
-    rep = joined.groupBy(*[batch[c] for c in by]).agg(
+    atomic = [
+        c for c in payload
+        if batch.schema[c].dataType == silver.schema[c].dataType and not isinstance(batch.schema[c].dataType, _NESTED)
+    ]
+    whole = [c for c in payload if c not in atomic]
+
+    def compared(side: str) -> list[Column]:
+        values = [*(col(c) for c in keys), row_fingerprint(atomic) if atomic else F.lit(0), *(col(c) for c in whole)]
+        return [v.alias(f"__{side}{i}") for i, v in enumerate(values)]
+
+    # Silver grows with every batch, so only its keys and 8 bytes for the other values of a row are shuffled.
+    b = batch.select(*[col(c).alias(f"__by{i}") for i, c in enumerate(by)], *compared("b"))
+    s = silver.select(*compared("s"), F.lit(True).alias("__held"))
+    pairs = [(F.col(f"__b{i}"), F.col(f"__s{i}")) for i in range(len(s.columns) - 1)]
+    joined = b.join(s, on=[x == y for x, y in pairs[: len(keys)]], how="left")
+    rest = pairs[len(keys) :]
+    same = F.col("__held") & equal_exact([x for x, _ in rest], [y for _, y in rest])
+    rep = joined.groupBy(*[F.col(f"__by{i}").alias(c) for i, c in enumerate(by)]).agg(
         F.count(F.lit(1)).alias("rows_in"), F.count(F.when(same, 1)).alias("already_loaded_rows")
     )
     return rep.withColumn("passed", F.col("rows_in") > F.col("already_loaded_rows"))

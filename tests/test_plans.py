@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from lakeload.functions.audit import RunClock
 from lakeload.jobs.common import MEMBER, PRICE, new_store
 from lakeload.operators.cleaning import clean_batch
+from lakeload.operators.gates import replay_report
 from lakeload.operators.strategies import scd2, upsert
 from lakeload.plans.fold import load_clean_batch
 from lakeload.plans.spec import LoadSpec
@@ -49,3 +50,11 @@ def test_upsert_merge_plan(spark, sf0001):
 def test_batch_filter_reaches_scan(spark, sf0001):
     b = MEMBER.batches(spark, sf0001).where(F.col("batch_date") == F.lit(dt.date(2025, 6, 3)))
     assert "EqualTo(batch_date" in _plan(b)
+
+
+def test_replay_guard_shuffles_no_text(spark, sf0001):
+    target, batch, _ = _first_two(spark, sf0001, MEMBER, "scd2")
+    report = replay_report(batch, target, MEMBER.keys, batch.columns)
+    joined = report._jdf.queryExecution().optimizedPlan().toString().split("Join LeftOuter")[1]
+    sides = [line for line in joined.splitlines() if "Project [" in line and "AS __" in line]
+    assert len(sides) == 2 and all("xxhash64" in line and "full_name" not in line.split("xxhash64")[0] for line in sides)

@@ -152,6 +152,15 @@ def test_replay_guard(spark):
     assert not replay_report(same.limit(0), silver, ["id"], ["id", "city"]).collect()[0].passed
 
 
+def test_replay_guard_compares_nulls_nested_values_and_other_types(spark):
+    types = "id int, n {}, x double, a string, b string, tags array<string>"
+    held = [(1, 5, 0.0, "a", None, ["t"]), (2, 5, 1.0, "a", None, ["t"]), (3, 5, 1.0, "a", "b", ["t"])]
+    sent = [(1, 5, -0.0, "a", None, ["t"]), (2, 5, 1.0, None, "a", ["t"]), (3, 5, 1.0, "a", "b", ["t", None])]
+    batch, silver = spark.createDataFrame(sent, types.format("int")), spark.createDataFrame(held, types.format("long"))
+    r = replay_report(batch, silver, ["id"], batch.columns).collect()[0]
+    assert (r.rows_in, r.already_loaded_rows, r.passed) == (3, 1, True)
+
+
 def test_schema_gate(spark):
     table = spark.createDataFrame([], "id int, city string, extra string").schema
     ok = spark.createDataFrame([], "city string, id int")
