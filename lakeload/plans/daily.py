@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 
 from lakeload.functions.audit import RunClock
 from lakeload.functions.columns import col
-from lakeload.operators.cleaning import clean_batch, split_batch
+from lakeload.operators.cleaning import clean_batch, rejected_rows, split_batch
 from lakeload.operators.gates import key_report, replay_report
 from lakeload.plans.fold import LoadCounts, load_clean_batch
 from lakeload.plans.spec import LoadSpec
@@ -40,6 +40,9 @@ from lakeload.session import unique_suffix
 from lakeload.sinks.archive import archive, archive_folder
 from lakeload.sinks.tables import TableStore
 
+#: Up to so many keys in conflict are sent to every task.
+FEW_KEYS = 100_000
+
 
 @dataclass
 class FeedInput:
@@ -209,11 +212,15 @@ def run_day(
                 setattr(rep, what, n)
 
         def set_aside() -> dict[str, int]:
-            stats = split.distinct.agg(F.sum("__copies").alias("n"), F.count(F.lit(1)).alias("d")).collect()[0]
+            loadable, conflicting = split.clean.count(), split.conflicts.count()
+            q = split.quarantine
+            if conflicting <= FEW_KEYS:  # they go to the batch's rows, which then need no second shuffle
+                q = rejected_rows(whole, f.spec.keys, f.business, f.carried, F.broadcast(split.conflicts))
             obs = Observation(f"quarantine_{unique_suffix()}")
-            q = split.quarantine.drop("__copies").withColumn("batch_date", F.lit(day))
-            store.append(quarantine_table(store, f.spec), q.observe(obs, F.count(F.lit(1)).alias("n")))
-            return {"rows_quarantined": int(obs.get["n"]), "repeats_dropped": int(stats["n"] or 0) - int(stats["d"] or 0)}
+            q = q.withColumn("batch_date", F.lit(day)).observe(obs, F.count(F.lit(1)).alias("n"))
+            store.append(quarantine_table(store, f.spec), q)
+            rejected = int(obs.get["n"])
+            return {"rows_quarantined": rejected, "repeats_dropped": rep.rows_in - loadable - rejected}
 
         def replace_bronze() -> dict[str, int]:
             store.replace(store.bronze_table(f.spec.bronze_table), landed)
@@ -228,7 +235,7 @@ def run_day(
         if mode == "quarantine":
             whole = f.batches.where(F.col("batch_date") == F.lit(day)).drop("batch_date")
             split = split_batch(whole, f.spec.keys, f.business, carry=f.carried)
-            split.distinct.persist()
+            split.per_key.persist()
             stage("validate", set_aside)
             clean = landed = split.clean
         else:
@@ -240,7 +247,7 @@ def run_day(
             clean = store.read(store.bronze_table(f.spec.bronze_table)).select(*[col(c) for c in f.business])
         stage("silver", merge)
         if split is not None:
-            split.distinct.unpersist()
+            split.per_key.unpersist()
 
     # Feeds touch disjoint tables, so their landing runs as concurrent Spark jobs.
     with ThreadPoolExecutor(max_workers=max(1, min(parallel, len(feeds)))) as pool:

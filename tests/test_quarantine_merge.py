@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 
-from lakeload.jobs.common import new_store
+from lakeload.jobs.common import MEMBER, new_store
+from lakeload.operators.cleaning import split_batch
 from lakeload.plans import daily
 from lakeload.plans.spec import LoadSpec
 
@@ -19,3 +20,10 @@ def test_clean_rows_are_read_back_from_bronze(spark, monkeypatch):
     report, = daily.run_daily(spark, store, [feed], f"{store.root}/archive", mode="quarantine")
     assert (report.rows_quarantined, report.repeats_dropped, report.silver_rows) == (2, 1, 1)
     assert files[0] and all(store.bronze in f for f in files[0])
+
+
+def test_loadable_rows_of_a_split_are_shuffled_once(spark, sf0001):
+    batch = MEMBER.batches(spark, sf0001)
+    split = split_batch(batch, MEMBER.keys, MEMBER.business(batch), carry=["source_file"])
+    plan = split.clean._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
