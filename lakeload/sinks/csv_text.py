@@ -50,22 +50,26 @@ def _field(name: str, dtype: T.DataType) -> Column:
     return F.coalesce(text, F.lit(""))
 
 
-def csv_lines(df: DataFrame) -> DataFrame:
-    """One string column ``value``: each row as a CSV line, headers on first rows."""
+def csv_lines(df: DataFrame, one_header: bool = False) -> DataFrame:
+    """One string column ``value``: each row as a CSV line, headers on first rows.
+
+    With ``one_header`` only the very first row has it, so that the files, joined in order, are one CSV file.
+    """
     header = ",".join('"' + f.name.replace('"', '""') + '"' for f in df.schema.fields)
     line = F.concat_ws(",", *[_field(f.name, f.dataType) for f in df.schema.fields])
     if len(df.columns) == 1:  # an empty line would be no row at all; readers drop the second field
         line = F.when(col(df.columns[0]).isNull(), F.lit(",")).otherwise(line)
-    first_in_partition = (F.monotonically_increasing_id().bitwiseAND(F.lit(_PARTITION_ROW_BITS))) == 0
+    row = F.monotonically_increasing_id()
+    first = (row if one_header else row.bitwiseAND(F.lit(_PARTITION_ROW_BITS))) == 0
     return df.select(
-        F.when(first_in_partition, F.concat(F.lit(header + "\n"), line)).otherwise(line).alias("value")
+        F.when(first, F.concat(F.lit(header + "\n"), line)).otherwise(line).alias("value")
     )
 
 
-def write_csv(df: DataFrame, path: str, mode: str = "append", compression: str = "none") -> None:
-    """Write ``df`` as headed CSV files under ``path`` (appending keeps earlier files)."""
+def write_csv(df: DataFrame, path: str, mode: str = "append", compression: str = "none", one_header: bool = False) -> None:
+    """Write ``df`` as headed CSV files under ``path`` (appending keeps earlier files); ``one_header``: see ``csv_lines``."""
     # One file per task: the header stands in the first row of a task.
-    csv_lines(df).write.mode(mode).option("lineSep", "\n").option("maxRecordsPerFile", 0).option("compression", compression).text(path)
+    csv_lines(df, one_header).write.mode(mode).option("lineSep", "\n").option("maxRecordsPerFile", 0).option("compression", compression).text(path)
 
 
 def text_schema(schema: T.StructType) -> T.StructType:
