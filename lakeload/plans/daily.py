@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 
 from lakeload.functions.audit import RunClock
 from lakeload.functions.columns import col
-from lakeload.operators.cleaning import clean_batch, rejected_rows, split_batch
+from lakeload.operators.cleaning import BatchSplit, clean_batch, rejected_rows, repeated_keys, split_repeated
 from lakeload.operators.gates import key_report, replay_report
 from lakeload.plans.fold import LoadCounts, load_clean_batch
 from lakeload.plans.spec import LoadSpec
@@ -40,7 +40,7 @@ from lakeload.session import unique_suffix
 from lakeload.sinks.archive import archive, archive_folder
 from lakeload.sinks.tables import TableStore
 
-#: Up to so many keys in conflict are sent to every task.
+#: Up to so many keys that stand on several rows are sent to every task.
 FEW_KEYS = 100_000
 
 
@@ -120,11 +120,9 @@ def archive_bronze(store: TableStore, feed: FeedInput, root: str, day: dt.date)
 
 def gate_reports(feeds: Sequence[FeedInput]) -> dict[tuple[str, dt.date], dict]:
     """Key gate reports of every batch of every feed: one pass per feed."""
-    out = {}
-    for f in feeds:
-        for r in key_report(f.batches, f.spec.keys, by=["batch_date"]).collect():
-            out[(f.spec.bronze_table, r["batch_date"])] = r.asDict()
-    return out
+    with ThreadPoolExecutor(max_workers=max(1, len(feeds))) as pool:
+        found = pool.map(lambda f: key_report(f.batches, f.spec.keys, by=["batch_date"]).collect(), feeds)
+        return {(f.spec.bronze_table, r["batch_date"]): r.asDict() for f, rows in zip(feeds, found, strict=True) for r in rows}
 
 
 def run_daily(
@@ -212,15 +210,22 @@ def run_day(
                 setattr(rep, what, n)
 
         def set_aside() -> dict[str, int]:
-            loadable, conflicting = split.clean.count(), split.conflicts.count()
-            q = split.quarantine
-            if conflicting <= FEW_KEYS:  # they go to the batch's rows, which then need no second shuffle
-                q = rejected_rows(whole, f.spec.keys, f.business, f.carried, F.broadcast(split.conflicts))
+            nonlocal split
+            keys, n_rows = repeated.agg(F.count(F.lit(1)), F.coalesce(F.sum("__n"), F.lit(0))).first()
+            if keys <= FEW_KEYS:  # they go to the batch's rows, which then need no shuffle
+                split = parted(F.broadcast(repeated))
+            conflicts = split.conflicts.persist()
+            conflicting = conflicts.count()
+            few = F.broadcast(conflicts) if conflicting <= FEW_KEYS else conflicts
             obs = Observation(f"quarantine_{unique_suffix()}")
+            q = rejected_rows(whole, f.spec.keys, f.business, f.carried, few)
             q = q.withColumn("batch_date", F.lit(day)).observe(obs, F.count(F.lit(1)).alias("n"))
             store.append(quarantine_table(store, f.spec), q)
+            conflicts.unpersist()
             rejected = int(obs.get["n"])
-            return {"rows_quarantined": rejected, "repeats_dropped": rep.rows_in - loadable - rejected}
+            # Of the rows without a key or with a repeated one, one per key without conflict is loadable.
+            dropped = int(rep.gate["null_key_rows"]) + n_rows - (keys - conflicting) - rejected
+            return {"rows_quarantined": rejected, "repeats_dropped": dropped}
 
         def replace_bronze() -> dict[str, int]:
             store.replace(store.bronze_table(f.spec.bronze_table), landed)
@@ -230,12 +235,15 @@ def run_day(
             done: LoadCounts = load_clean_batch(store, f.spec, clean, RunClock.at_date(day))
             return {"rows_inserted": done.rows_inserted, "rows_updated": done.rows_updated, "silver_rows": done.silver_rows}
 
+        def parted(repeated: DataFrame) -> BatchSplit:
+            return split_repeated(whole, f.spec.keys, f.business, f.carried, repeated)
+
         raw = batches[f.spec.bronze_table]
         split = None
         if mode == "quarantine":
             whole = f.batches.where(F.col("batch_date") == F.lit(day)).drop("batch_date")
-            split = split_batch(whole, f.spec.keys, f.business, carry=f.carried)
-            split.per_key.persist()
+            repeated = repeated_keys(whole, f.spec.keys).persist()
+            split = parted(repeated)
             stage("validate", set_aside)
             clean = landed = split.clean
         else:
@@ -247,7 +255,7 @@ def run_day(
             clean = store.read(store.bronze_table(f.spec.bronze_table)).select(*[col(c) for c in f.business])
         stage("silver", merge)
         if split is not None:
-            split.per_key.unpersist()
+            repeated.unpersist()
 
     # Feeds touch disjoint tables, so their landing runs as concurrent Spark jobs.
     with ThreadPoolExecutor(max_workers=max(1, min(parallel, len(feeds)))) as pool:
