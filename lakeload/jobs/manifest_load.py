@@ -3,17 +3,19 @@
 from __future__ import annotations
 
 import dataclasses
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lakeload.jobs.feeds import check_files
+from lakeload.jobs.feeds import check_records
 from lakeload.operators.typing import typed_columns
 from lakeload.plans.daily import FeedInput, run_daily
 from lakeload.plans.manifest import accepted_specs, check_manifest, manifest_frame
+from lakeload.plans.spec import LoadSpec
 from lakeload.sinks.tables import TableStore
-from lakeload.sources.feed_text import parsed_records, record_maps
+from lakeload.sources.feed_text import parse_records, record_maps, split_records
 
 _COUNTS = ("rows_in", "rows_quarantined", "repeats_dropped", "rows_inserted", "rows_updated", "silver_rows")
 
@@ -35,27 +37,35 @@ def load_from_manifest(
     """Check, land, archive and fold the files of every accepted CSV entry; one row per feed and batch date.
 
     Read paths are relative to ``root``; ``schemas`` gives each feed's business columns. The files of a feed and date
-    form one batch. A file whose columns differ is refused and listed, with what differs, in the bronze table
-    ``refused_files``. The records of the others are landed once, typed, in ``<feed>_landed``; unreadable values are
-    NULL. Rows without a key or in conflict are set aside, and a batch that silver holds already is skipped.
+    form one batch. Every file is read once, and its records are kept in the bronze table ``<feed>_records``. A file whose
+    columns differ is refused and listed, with what differs, in ``refused_files``. The records of the others are landed once,
+    typed, in ``<feed>_landed``; unreadable values are NULL. Rows without a key or in conflict are set aside, and a batch that silver holds already is skipped.
     """
     specs = [s for s in accepted_specs(check_manifest(manifest_frame(spark, [manifest]))) if s.file_type == "csv"]
-    feeds, totals = [], []
-    for spec in specs:
+
+    def land(spec: LoadSpec) -> FeedInput:
         feed, fields = spec.bronze_table, schemas[spec.bronze_table].fields
         names = [f.name for f in fields]
+        split, verdicts, landed = (store.bronze_table(f"{feed}_{what}") for what in ("records", "files", "landed"))
         files = files_at(spark, f"{root.rstrip('/')}/{spec.read_path}", feed)
-        verdicts = store.bronze_table(f"{feed}_files")
-        store.replace(verdicts, check_files(files, {feed: names}).join(files.select("file_id", "batch_date"), "file_id"))
-        checked = store.read(verdicts)
-        store.append(store.bronze_table("refused_files"), checked.where(~F.col("passed")).drop("passed"))
-        accepted = files.join(checked.where("passed").select("file_id"), "file_id", "left_semi")
-        parsed = parsed_records(accepted).join(checked.select("file_id", "batch_date"), "file_id")
-        landed = store.bronze_table(f"{feed}_landed")
+        store.replace(split, split_records(files, keep=["bronze_table", "batch_date"]))
+        records = store.read(split)
+        dates = records.where("record_index = 0").select("file_id", "batch_date")
+        store.replace(verdicts, check_records(records, {feed: names}).join(dates, "file_id"))
+        accepted = store.read(verdicts).where("passed").select("file_id", "batch_date")
+        parsed = parse_records(records.join(accepted, "file_id", "left_semi")).join(accepted, "file_id")
         store.replace(landed, parsed.select("batch_date", *typed_columns(record_maps(parsed), fields)[0]))
-        feeds.append(FeedInput(dataclasses.replace(spec, business=tuple(names)), store.read(landed)))
+        return FeedInput(dataclasses.replace(spec, business=tuple(names)), store.read(landed))
+
+    with ThreadPoolExecutor(max_workers=max(1, len(specs))) as pool:
+        feeds = list(pool.map(land, specs))
+    totals = []
+    for spec in specs:
+        checked = store.read(store.bronze_table(f"{spec.bronze_table}_files"))
+        store.append(store.bronze_table("refused_files"), checked.where(~F.col("passed")).drop("passed"))
         refused = F.count(F.when(~F.col("passed"), 1))
-        totals += checked.groupBy("batch_date").agg(F.count("*").alias("n"), refused.alias("refused")).select(F.lit(feed), "*").collect()
+        counts = checked.groupBy("batch_date").agg(F.count("*").alias("n"), refused.alias("refused"))
+        totals += counts.select(F.lit(spec.bronze_table), "*").collect()
     days = sorted({t[1] for t in totals if t[1] is not None})
     reports = run_daily(spark, store, feeds, f"{store.root}/archive", mode="quarantine", days=days)
     done = {(r.bronze_table, r.batch_date): [getattr(r, c) for c in _COUNTS] for r in reports}

@@ -12,7 +12,7 @@ from lakeload.jobs import roundtrip
 from lakeload.jobs.common import source
 from lakeload.sinks.archive import archive, read_archive
 from lakeload.sources.csv_files import read_csv
-from lakeload.sources.feed_text import long_records, parsed_records
+from lakeload.sources.feed_text import long_records, parsed_records, split_records
 
 from .compare import assert_same_rows, spark_rows
 
@@ -105,3 +105,17 @@ def test_archives_are_compressed_and_read_back(spark, tmp_path):
     assert files and all(f.endswith(".gz") for f in files)
     found = read_archive(spark, str(tmp_path), "things", rows.schema).collect()
     assert sorted((str(r.batch_date), r.id, r.v) for r in found) == [("2025-06-01", 1, 'a "b"\nc'), ("2025-06-01", 2, ""), ("2025-06-01", 3, None)]
+
+
+def test_records_are_split_within_their_file(spark):
+    # Made-up feed files: blank lines, lone carriage returns, a quote inside a field and one that is never closed.
+    texts = {1: '\n\r\na,b\r\n\n1,"x\n\ny"\r\n', 2: 'a\n5" nail\nlong" one\n7\n', 3: 'a,b\n1,"open\n2,3\n', 4: "", 5: None}
+    files = spark.createDataFrame(list(texts.items()), "file_id long, content string")
+    records = split_records(files)
+    got = sorted((r.file_id, r.record_index, r.record, r.n_fields) for r in records.collect())
+    assert got == [
+        (1, 0, "a,b", 2), (1, 1, '1,"x\n\ny"', 2),
+        (2, 0, "a", 1), (2, 1, '5" nail\nlong" one', 1), (2, 2, "7", 1),
+        (3, 0, "a,b", 2), (3, 1, '1,"open\n2,3\n', 3),
+    ]
+    assert "Window" not in records._jdf.queryExecution().executedPlan().toString()
