@@ -267,6 +267,18 @@ def test_search_holds_the_copies_of_one_block_at_a_time(spark, monkeypatch):
     assert found == 1200 and len(written) > 3 and sum(t.count() for t in written[1:]) == found
 
 
+def test_search_shuffles_no_text(spark, monkeypatch):
+    docs = spark.createDataFrame([(i % 100, words(i, 60, 300)) for i in range(120)], "doc_id long, text string")
+    plans = []
+    monkeypatch.setattr(
+        search, "saved", lambda df, label, write=search.saved: plans.append(df._jdf.queryExecution().optimizedPlan().toString()) or write(df, label)
+    )
+    monkeypatch.setattr(search, "SHARD_CHARS", 10_000)
+    found = search.similar_documents(docs.repartition(7), docs.where("doc_id < 10")).collect()
+    assert len({(r.query_id, r.doc_id) for r in found}) == len(found) == 100  # a document on two rows is found once
+    assert not any("CoGroup" in plan for plan in plans)
+
+
 def test_language_on_unseen_texts(spark, sf001):
     docs = spark.read.parquet(os.path.join(sf001, "documents.parquet"))
     model = language.fit_languages(docs.where("doc_id % 4 != 2"))
